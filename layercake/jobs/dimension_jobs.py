@@ -31,7 +31,7 @@ def category_ancestry(spark: SparkSession, source_dir: str, dt: str = "2025-03-0
 def product_category_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product extract row with its category name from the latest snapshot on or before its day."""
     m = LayeredModel(spark, source_dir)
-    named = cats.category_name_as_of(m.products, m.categories, "dt")
+    named = cats.with_category_as_of(m.products, m.categories, "dt")
     return named.select("product_id", "product_name", "category_id", "price", "brand", "dt",
                         "category_name")
 

@@ -92,6 +92,21 @@ def category_name_as_of(rows: DataFrame, categories: DataFrame, day_col: str,
     )
 
 
+def with_category_as_of(rows: DataFrame, categories: DataFrame, day_col: str = "dt") -> DataFrame:
+    """Attach ``category_name`` from the latest snapshot on or before each row's day.
+
+    One output row per matching category row of that snapshot (a category
+    listed twice gives two rows), or one row with NULL when none matches; a
+    NULL ``category_id`` matches nothing.
+    """
+    snap = snapshot_as_of(categories, rows, day_col, out_col="__snap_dt")
+    cats = categories.select(
+        F.col("dt").alias("__cat_dt"), F.col("category_id").alias("__cid"), "category_name"
+    )
+    cond = (F.col("__snap_dt") == F.col("__cat_dt")) & (F.col("category_id") == F.col("__cid"))
+    return rows.join(snap, day_col, "left").join(cats, cond, "left").drop("__snap_dt", "__cat_dt", "__cid")
+
+
 def ancestry(categories: DataFrame, dt: str, max_depth: int | None = None) -> DataFrame:
     """Resolve every category of snapshot ``dt`` to its root, to any depth.
 
