@@ -145,8 +145,12 @@ class Warehouse:
 
     # ---------------------------------------------------------------- writes
     def _conform(self, df: DataFrame, name: str) -> DataFrame:
-        schema = TABLES[name].schema
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        """Columns in stored order (a partition column comes last), cast to the declared types."""
+        t = TABLES[name]
+        fields = [f for f in t.schema.fields if not (t.partitioned and f.name == "dt")]
+        if t.partitioned:
+            fields += [f for f in t.schema.fields if f.name == "dt"]
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
     def _clustered(self, df: DataFrame, name: str) -> DataFrame:
         keys = TABLES[name].cluster_by

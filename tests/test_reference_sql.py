@@ -8,6 +8,7 @@ from layercake.jobs import dimension_jobs as dj
 from layercake.jobs import fact_jobs as fj
 from layercake.jobs import quality_jobs as qj
 from layercake.jobs import summary_jobs as sj
+from layercake.jobs import warehouse_jobs as wj
 from layercake.jobs.reference_sql import REFERENCE_SQL
 
 from .support import assert_same_rows, duckdb_rows
@@ -72,3 +73,25 @@ def test_job_matches_reference_on_odd_rows(spark, odd_dir, name):
     """The same over tables seeded with NULLs, repeated rows and repeated keys."""
     cols, rows = duckdb_rows(odd_dir, REFERENCE_SQL[name])
     assert_same_rows(JOBS[name](spark, odd_dir), cols, rows)
+
+
+STORED = {
+    "dim_category": wj.dim_category,
+    "dim_user_initial": wj.dim_user_initial,
+    "dim_product_initial": wj.dim_product_initial,
+    "scd2_merge_user": wj.scd2_merge_user,
+    "scd2_merge_product": wj.scd2_merge_product,
+    "fact_order": wj.fact_order,
+    "point_in_time_fact": wj.point_in_time_fact,
+    "rejected_orders": wj.rejected_orders,
+    "user_daily_summary": wj.user_daily_summary,
+    "product_daily_sales": wj.product_daily_sales,
+    "daily_kpi": wj.daily_kpi,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STORED))
+def test_stored_job_reads_back_the_reference_rows(spark, small_dir, name):
+    """Jobs that store their result read back exactly the reference rows."""
+    cols, rows = duckdb_rows(small_dir, REFERENCE_SQL[name])
+    assert_same_rows(STORED[name](spark, small_dir), cols, rows)
