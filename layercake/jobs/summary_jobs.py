@@ -75,7 +75,7 @@ def category_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated daily active buyers (HyperLogLog++, about 1% relative error)."""
+    """Estimated daily active buyers (HyperLogLog sketch, under 1% relative error)."""
     return sums.approx_daily_active_users(LayeredModel(spark, source_dir).fact)
 
 

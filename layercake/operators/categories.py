@@ -53,14 +53,20 @@ def snapshot_as_of(snapshot_days: DataFrame, days: DataFrame, day_col: str,
                    out_col: str = "snap_dt") -> DataFrame:
     """For each distinct day of ``days[day_col]``, the latest snapshot day on or before it.
 
-    Both inputs are small (one row per day), so this join stays cheap.
+    Both day lists are unioned and sorted; a running maximum of the snapshot
+    days seen so far gives each day its snapshot (a snapshot on the same day
+    counts). The list holds one row per calendar day, so the single ordered
+    window stays small at any table size; no pairs of days are formed.
     """
-    d = days.select(F.col(day_col).alias("__day")).distinct()
-    s = snapshot_days.select(F.col("dt").alias("__snap")).distinct()
+    d = days.select(F.col(day_col).alias("__day"), F.lit(False).alias("__is_snap")).distinct()
+    s = snapshot_days.select(F.col("dt").alias("__day"), F.lit(True).alias("__is_snap")).distinct()
+    upto = Window.orderBy(F.col("__day"), F.col("__is_snap").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    latest = F.max(F.when(F.col("__is_snap"), F.col("__day"))).over(upto)
     return (
-        d.join(s, F.col("__snap") <= F.col("__day"), "inner")
-        .groupBy("__day").agg(F.max("__snap").alias(out_col))
-        .withColumnRenamed("__day", day_col)
+        d.unionByName(s).withColumn(out_col, latest)
+        .where(~F.col("__is_snap") & F.col(out_col).isNotNull())
+        .select(F.col("__day").alias(day_col), out_col)
     )
 
 

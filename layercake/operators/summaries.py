@@ -203,17 +203,26 @@ def kpi_for_day(summary: DataFrame, dt: str) -> DataFrame:
 
 # ------------------------------------------------------------------ estimates
 
-def approx_daily_active_users(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per day, in bounded memory."""
-    return fact.groupBy("dt").agg(
-        F.approx_count_distinct("user_sk", rsd).cast("double").alias("dau_estimate")
-    )
+def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
+    """Distinct count estimated with a HyperLogLog sketch (DataSketches).
+
+    Small groups stay in the sketch's sparse list mode and are counted
+    exactly; large ones use at most 2^lg_config_k registers, with a relative
+    standard error near 1.04 / sqrt(2^lg_config_k) (0.8% at 14). Sketches
+    merge across partitions, so the estimate does not depend on row order.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+
+
+def approx_daily_active_users(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per day, in bounded memory per day."""
+    return fact.groupBy("dt").agg(approx_distinct("user_sk", lg_config_k).alias("dau_estimate"))
 
 
-def approx_distinct_buyers(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per (dt, product_sk)."""
+def approx_distinct_buyers(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per (dt, product_sk), in bounded memory per group."""
     return fact.groupBy("dt", "product_sk").agg(
-        F.approx_count_distinct("user_sk", rsd).cast("double").alias("buyer_estimate")
+        approx_distinct("user_sk", lg_config_k).alias("buyer_estimate")
     )
 
 
