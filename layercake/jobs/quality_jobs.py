@@ -34,7 +34,7 @@ def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, raw, rejected and fact rows and every layer's count and amount."""
     m = LayeredModel(spark, source_dir)
-    return q.layer_reconciliation(m.resolved, m.fact, m.user_summary, m.product_sales, m.kpi,
+    return q.layer_reconciliation(m.resolved, m.lines, m.user_summary, m.product_sales, m.kpi,
                                   m.order_days)
 
 

@@ -10,22 +10,22 @@ from layercake.plans.model import LayeredModel
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order count and amount per (dt, user_sk)."""
-    return sums.order_totals(LayeredModel(spark, source_dir).fact)
+    return sums.order_totals(LayeredModel(spark, source_dir).lines)
 
 
 def status_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid count and amount and cancel count per (dt, product_sk)."""
-    return sums.status_totals(LayeredModel(spark, source_dir).fact)
+    return sums.status_totals(LayeredModel(spark, source_dir).lines)
 
 
 def distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct buyers and order count per (dt, product_sk)."""
-    return sums.distinct_buyers(LayeredModel(spark, source_dir).fact)
+    return sums.distinct_buyers(LayeredModel(spark, source_dir).lines)
 
 
 def order_time_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earliest and latest creation time per (dt, user_sk)."""
-    return sums.order_time_span(LayeredModel(spark, source_dir).fact)
+    return sums.order_time_span(LayeredModel(spark, source_dir).lines)
 
 
 def user_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,14 +71,14 @@ def daily_kpi_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales per category with the parent category's name."""
     m = LayeredModel(spark, source_dir)
-    return sums.category_daily_sales(m.fact, m.product_dim, m.categories)
+    return sums.category_daily_sales(m.lines, m.product_dim, m.categories)
 
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated daily active buyers (HyperLogLog sketch, under 1% relative error)."""
-    return sums.approx_daily_active_users(LayeredModel(spark, source_dir).fact)
+    return sums.approx_daily_active_users(LayeredModel(spark, source_dir).lines)
 
 
 def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buyers per (dt, product_sk)."""
-    return sums.approx_distinct_buyers(LayeredModel(spark, source_dir).fact)
+    return sums.approx_distinct_buyers(LayeredModel(spark, source_dir).lines)

@@ -113,6 +113,17 @@ def rejected_orders(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("reason").isNotNull()).select(*RAW_ORDER_COLUMNS, "reason")
 
 
+def fact_lines(resolved: DataFrame, *, keep_business_keys: bool = False) -> DataFrame:
+    """Fact rows without ``order_sk``: what summaries need, without the numbering pass."""
+    extra = ["user_id", "product_id"] if keep_business_keys else []
+    return resolved.where(F.col("reason").isNull()).select(
+        "order_id", "user_sk", "product_sk", "order_amount", "order_status",
+        parse_timestamp("create_time").alias("create_time"),
+        parse_timestamp("update_time").alias("update_time"),
+        "dt", *extra,
+    )
+
+
 def fact_rows(resolved: DataFrame, *, keep_business_keys: bool = False) -> DataFrame:
     """Fact rows of every load day, numbered per day by order_id then the raw columns."""
     kept = resolved.where(F.col("reason").isNull())

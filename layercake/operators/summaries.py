@@ -168,13 +168,8 @@ def day_spine(first_day: Column, last_day: Column, frame: DataFrame) -> DataFram
     ).select(F.date_format("d", "yyyy-MM-dd").alias("dt"))
 
 
-def daily_kpi(summary: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """One KPI row per day from a per-user daily summary.
-
-    With ``days`` (a frame of ``dt``) every listed day gets a row, days
-    without summary rows included: 0 users and NULL measures.
-    """
-    per_day = summary.groupBy("dt").agg(
+def _kpi_aggregates() -> list[Column]:
+    return [
         F.count_distinct("user_sk").alias("dau"),
         F.count_distinct(F.when(F.col("first_order_date") == F.col("dt"), F.col("user_sk")))
         .alias("new_user_cnt"),
@@ -183,22 +178,35 @@ def daily_kpi(summary: DataFrame, days: DataFrame | None = None) -> DataFrame:
         F.sum("pay_cnt").cast("bigint").alias("pay_cnt"),
         F.sum("pay_amount").cast(MONEY).alias("pay_amount"),
         F.sum("cancel_cnt").cast("bigint").alias("__cancel"),
-    )
+    ]
+
+
+def _kpi_row(per_day: DataFrame) -> DataFrame:
+    ratios = kpi_ratio_columns(F.col("order_cnt"), F.col("order_amount"), F.col("pay_cnt"),
+                               F.col("__cancel"))
+    return per_day.select("dt", "dau", "new_user_cnt", "order_cnt", "order_amount", "pay_cnt",
+                          "pay_amount", *ratios).select(*KPI_COLUMNS)
+
+
+def daily_kpi(summary: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """One KPI row per day from a per-user daily summary.
+
+    With ``days`` (a frame of ``dt``) every listed day gets a row, days
+    without summary rows included: 0 users and NULL measures.
+    """
+    per_day = summary.groupBy("dt").agg(*_kpi_aggregates())
     if days is not None:
         per_day = days.select("dt").distinct().join(per_day, "dt", "left").withColumns({
             "dau": F.coalesce(F.col("dau"), F.lit(0)).cast("bigint"),
             "new_user_cnt": F.coalesce(F.col("new_user_cnt"), F.lit(0)).cast("bigint"),
         })
-    ratios = kpi_ratio_columns(F.col("order_cnt"), F.col("order_amount"), F.col("pay_cnt"),
-                               F.col("__cancel"))
-    return per_day.select(*[c for c in KPI_COLUMNS if c not in
-                            ("pay_rate", "avg_order_amount", "cancel_rate")], *ratios).select(*KPI_COLUMNS)
+    return _kpi_row(per_day)
 
 
 def kpi_for_day(summary: DataFrame, dt: str) -> DataFrame:
-    """The KPI row of one day; it exists even when the day has no summary rows."""
-    return daily_kpi(summary.where(F.col("dt") == F.lit(dt)),
-                     days=summary.sparkSession.range(1).select(F.lit(dt).alias("dt")))
+    """The KPI row of one day; an ungrouped aggregate, so it exists even without summary rows."""
+    per_day = summary.where(F.col("dt") == F.lit(dt)).agg(*_kpi_aggregates())
+    return _kpi_row(per_day.withColumn("dt", F.lit(dt)))
 
 
 # ------------------------------------------------------------------ estimates

@@ -78,6 +78,16 @@ class LayeredModel:
     def fact(self) -> DataFrame:
         return self.fact_with_ids.select(*facts.FACT_COLUMNS)
 
+    @cached_property
+    def lines_with_ids(self) -> DataFrame:
+        """Fact rows without ``order_sk`` (summaries do not need it), with business ids."""
+        return facts.fact_lines(self.resolved, keep_business_keys=True)
+
+    @property
+    def lines(self) -> DataFrame:
+        """Fact rows without ``order_sk``."""
+        return self.lines_with_ids.drop("user_id", "product_id")
+
     @cached_property
     def rejected(self) -> DataFrame:
         return facts.rejected_orders(self.resolved)
@@ -85,15 +95,15 @@ class LayeredModel:
     # ---- summaries and KPIs
     @cached_property
     def user_summary(self) -> DataFrame:
-        return sums.user_daily_summary(self.fact)
+        return sums.user_daily_summary(self.lines)
 
     @cached_property
     def product_sales(self) -> DataFrame:
-        return sums.product_daily_sales(self.fact)
+        return sums.product_daily_sales(self.lines)
 
     @cached_property
     def user_history_summary(self) -> DataFrame:
-        return sums.user_order_history(self.fact_with_ids)
+        return sums.user_order_history(self.lines_with_ids)
 
     @cached_property
     def order_days(self) -> DataFrame:
