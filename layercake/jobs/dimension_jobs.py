@@ -62,6 +62,11 @@ def scd2_skipped_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return LayeredModel(spark, source_dir).user_history[1]
 
 
+def scd2_skipped_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(dt, product_id) pairs skipped because one extract held differing rows for the product."""
+    return LayeredModel(spark, source_dir).product_history[1]
+
+
 def scd2_merge_user(spark: SparkSession, source_dir: str, base_dt: str = "2025-01-01",
                     dt: str = "2025-01-08") -> DataFrame:
     """Merge one day's user extract into the dimension built from an earlier extract."""
