@@ -118,22 +118,17 @@ def dim_product_initial(products: DataFrame, categories: DataFrame, dt: str) ->
 def clean_extracts(extracts: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
     """Rows usable for versioning, and the (dt, key) pairs skipped for conflicts.
 
-    The rows are clustered by business key once; the distinct, the conflict
-    count and every later per-key window reuse that partitioning.
+    Identical rows are removed with map-side partial aggregation, so a huge
+    run of copies shrinks before it is shuffled. Keys with differing rows in
+    one extract are found by a partially aggregated count and removed with an
+    anti-join, so the per-key windows that follow hold at most one row per
+    key and extract.
     """
     key = spec.key
-    rows = (
-        extracts.where(F.col(key).isNotNull())
-        .select("dt", key, *spec.tracked)
-        .repartition(key)
-        .distinct()
-    )
-    counted = rows.withColumn("__rows", F.count(F.lit(1)).over(Window.partitionBy(key, "dt")))
-    clean = counted.where(F.col("__rows") == 1).drop("__rows")
-    skipped = (
-        counted.where(F.col("__rows") > 1)
-        .groupBy("dt", key).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
+    rows = extracts.where(F.col(key).isNotNull()).select("dt", key, *spec.tracked).distinct()
+    per_key = rows.groupBy("dt", key).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    skipped = per_key.where(F.col("distinct_rows") > 1)
+    clean = rows.join(skipped.select("dt", key), ["dt", key], "left_anti")
     return clean, skipped
 
 

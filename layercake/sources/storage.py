@@ -153,8 +153,16 @@ class Warehouse:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
     def _clustered(self, df: DataFrame, name: str) -> DataFrame:
+        """Range-partition on the table's clustering columns plus a random tie-breaker.
+
+        The tie-breaker lets one very large day (or key) spread over several
+        writer tasks; each task still writes files for only a few days.
+        """
         keys = TABLES[name].cluster_by
-        return df.repartitionByRange(*keys) if keys else df
+        if not keys:
+            return df
+        salted = df.withColumn("__lc_write_salt", F.rand(seed=11))
+        return salted.repartitionByRange(*keys, "__lc_write_salt").drop("__lc_write_salt")
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh staging folder and read it back, cutting its lineage."""
