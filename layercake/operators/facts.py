@@ -17,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layercake.functions.conform import conform
 from layercake.functions.status import rejection_reason
 from layercake.functions.times import parse_timestamp
 from layercake.operators.dimensions import current_versions
 from layercake.operators.keys import surrogate_key
-from layercake.schemas import RAW_ORDER_COLUMNS
+from layercake.schemas import ODS_ORDER, RAW_ORDER_COLUMNS
 
 # Tie-break order of order_sk after order_id: the remaining raw columns.
 ORDER_SK_ORDER = ["order_id", "user_id", "product_id", "order_amount", "order_status",
@@ -46,16 +47,17 @@ def parse_order_times(orders: DataFrame) -> DataFrame:
 
 
 def conform_orders(orders: DataFrame) -> DataFrame:
-    """Raw order rows in the fact's column order and types, none dropped."""
-    return orders.select(
-        F.col("order_id").try_cast("bigint").alias("order_id"),
-        F.col("user_id").try_cast("bigint").alias("user_id"),
-        F.col("product_id").try_cast("bigint").alias("product_id"),
-        F.col("order_amount").try_cast("decimal(10,2)").alias("order_amount"),
-        F.col("order_status").try_cast("tinyint").alias("order_status"),
-        parse_timestamp(F.col("create_time").cast("string")).alias("create_time"),
-        parse_timestamp(F.col("update_time").cast("string")).alias("update_time"),
-        F.col("dt").cast("string").alias("dt"),
+    """Raw order rows in the fact's column order and types, none dropped.
+
+    Ids, amount, status and day keep their types (values that do not fit
+    become NULL); both time texts become timestamps, NULL when unparsable.
+    """
+    typed = conform(orders, ODS_ORDER)
+    return typed.select(
+        "order_id", "user_id", "product_id", "order_amount", "order_status",
+        parse_timestamp(F.col("create_time")).alias("create_time"),
+        parse_timestamp(F.col("update_time")).alias("update_time"),
+        "dt",
     )
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from layercake.functions import conform, for_date
 from layercake.operators import categories as cats
 from layercake.operators import summaries as sums
 from layercake.operators.keys import surrogate_key
@@ -65,3 +68,15 @@ def test_ancestry_flags_broken_links_cycles_and_ambiguity(spark):
         60: (None, None, None, "ambiguous"), 61: (None, None, None, "ambiguous"),
         70: (None, None, None, "broken"), 80: (None, None, None, "broken"),
     }
+
+
+def test_conform_casts_without_failing_and_keeps_rows(spark):
+    # made-up rows: a number that does not fit a TINYINT and text that is no number
+    df = spark.createDataFrame([("1", "300", "x", "2025-03-01"), ("2", "7", "12.5", "2025-03-02")],
+                               "a string, b string, c string, dt string")
+    target = S._struct("a BIGINT, b TINYINT, c DECIMAL(10,2), missing INT, dt STRING")
+    got = [tuple(r) for r in conform(df, target).orderBy("a").collect()]
+    assert got == [(1, None, None, None, "2025-03-01"), (2, 7, Decimal("12.50"), None, "2025-03-02")]
+    assert for_date(df, "2025-03-02").count() == 1
+    with pytest.raises(ValueError):
+        for_date(df, "2025-02-30")
