@@ -131,9 +131,19 @@ class Warehouse:
                 f"OPTIONS (compression 'snappy') {partition} "
                 f"LOCATION '{self.location(name)}' COMMENT '{t.comment}'"
             )
+            if t.partitioned and self._exists(self.location(name)):
+                # A catalog that did not know the table yet learns the partitions
+                # already stored at its location (a warehouse outlives a session).
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
             created.append(name)
         return created
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath)
+
     # ----------------------------------------------------------------- reads
     def table(self, name: str, dt: str | None = None) -> DataFrame:
         """A table, or one ``dt`` partition of it (pruned at the scan)."""
