@@ -107,12 +107,19 @@ class Warehouse:
 
     # ------------------------------------------------------------------- DDL
     def create_tables(self, reset: bool = False) -> list[str]:
-        """Declare the namespaces and tables; create what is missing, drop only on reset."""
+        """Declare the namespaces and tables; create what is missing, drop only on reset.
+
+        Tables are external (their folders are under the warehouse root), so
+        ``reset`` drops and re-declares the table definitions while the stored
+        files stay where they are; partitions found at a table's location are
+        registered again.
+        """
         created = []
+        if reset:
+            for name in TABLES:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         for layer in ("ods", "dwd", "dws", "ads"):
             ns = self.namespace(layer)
-            if reset:
-                self.spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {ns} COMMENT '{layer} layer' "
                 f"LOCATION '{self.root}/{layer}'"
