@@ -88,7 +88,7 @@ def version_faults(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     )
 
 
-def _checks(frame: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def _labelled_checks(frame: DataFrame, checks: dict[str, Column]) -> DataFrame:
     """One (check, violations) row per named one-row aggregate of ``frame``."""
     parts = [frame.agg(value.cast("bigint").alias("violations")).select(
         F.lit(name).alias("check"), "violations") for name, value in checks.items()]
@@ -98,7 +98,7 @@ def _checks(frame: DataFrame, checks: dict[str, Column]) -> DataFrame:
 def scd2_integrity(dim: DataFrame, spec: DimensionSpec, label: str) -> DataFrame:
     """Five checks of a Type 2 dimension as (dimension, check, violations) rows."""
     faults = version_faults(dim, spec)
-    per_key = _checks(faults, {
+    per_key = _labelled_checks(faults, {
         "not_one_current": F.count_if(F.col("open_versions") != 1),
         "overlap": F.count_if(F.col("overlap") == 1),
         "gap": F.count_if(F.col("gap") == 1),
@@ -106,7 +106,7 @@ def scd2_integrity(dim: DataFrame, spec: DimensionSpec, label: str) -> DataFrame
     })
     n, d = F.count(F.lit(1)), F.count_distinct(spec.sk)
     exact = (n == d) & (F.coalesce(F.min(spec.sk), F.lit(1)) == 1) & (F.coalesce(F.max(spec.sk), F.lit(0)) == n)
-    keys = _checks(dim, {"sk_gap": F.when(exact, F.lit(0)).otherwise(F.lit(1))})
+    keys = _labelled_checks(dim, {"sk_gap": F.when(exact, F.lit(0)).otherwise(F.lit(1))})
     return per_key.unionByName(keys).select(F.lit(label).alias("dimension"), "check", "violations")
 
 
@@ -178,20 +178,20 @@ def daily_quality_report(spark: SparkSession, raw_day: DataFrame, user_dim: Data
     )
     checked = _has_version(raw_day.withColumn("__pass", passes), user_dim, "user_id", "__has_user")
     checked = _has_version(checked, product_dim, "product_id", "__has_product")
-    raw_checks = _checks(checked, {
+    raw_checks = _labelled_checks(checked, {
         "null_order_id": F.count_if(F.col("order_id").isNull()),
         "bad_amount": F.count_if(amount.isNull() | (amount <= 0)),
         "bad_status": F.count_if(status.isNull() | ~status.isin(1, 2, 3, 4, 5)),
         "orphan_user": F.count_if(F.col("__pass") & ~F.col("__has_user")),
         "orphan_product": F.count_if(F.col("__pass") & ~F.col("__has_product")),
     })
-    time_checks = _checks(fact_day, {"bad_create_time": F.count_if(F.col("create_time").isNull())})
+    time_checks = _labelled_checks(fact_day, {"bad_create_time": F.count_if(F.col("create_time").isNull())})
     per_id = raw_day.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("__n"))
-    dup_checks = _checks(per_id, {"duplicate_order_id": F.count_if(F.col("__n") > 1)})
+    dup_checks = _labelled_checks(per_id, {"duplicate_order_id": F.count_if(F.col("__n") > 1)})
 
     def dim_checks(dim: DataFrame, spec: DimensionSpec, prefix: str) -> DataFrame:
-        return _checks(version_faults(dim, spec), {
+        return _labelled_checks(version_faults(dim, spec), {
             f"{prefix}_not_one_current": F.count_if(F.col("open_versions") != 1),
             f"{prefix}_overlap": F.count_if(F.col("overlap") == 1),
         })
