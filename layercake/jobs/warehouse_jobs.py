@@ -115,7 +115,7 @@ def fact_order(spark: SparkSession, source_dir: str, dt: str = "2025-03-01") ->
     products, _ = dims.scd2_history_product(m.products.where(F.col("dt") <= F.lit(dt)), m.categories)
     resolved = facts.resolve_orders(m.orders.where(F.col("dt") == F.lit(dt)), users, products)
     wh = new_warehouse(spark, "fact")
-    wh.overwrite_partition(facts.fact_rows(resolved), "dwd_fact_order", dt)
+    wh.overwrite_partition(facts.fact_rows(resolved), "dwd_fact_order", dt, clustered=True)
     wh.overwrite_partition(facts.rejected_orders(resolved), "dwd_rejected_order", dt)
     return _ordered(wh.table("dwd_fact_order", dt), "dwd_fact_order")
 
@@ -124,7 +124,7 @@ def point_in_time_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact of every load day, stored one partition per day."""
     m = LayeredModel(spark, source_dir)
     wh = new_warehouse(spark, "pitfact")
-    wh.overwrite_partitions(m.fact, "dwd_fact_order")
+    wh.overwrite_partitions(m.fact, "dwd_fact_order", clustered=True)
     return _ordered(wh.table("dwd_fact_order"), "dwd_fact_order")
 
 

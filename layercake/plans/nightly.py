@@ -137,7 +137,7 @@ def run_day(wh: Warehouse, dt: str | None = None) -> DataFrame:
 
     user_dim, product_dim = wh.table("dwd_dim_user"), wh.table("dwd_dim_product")
     resolved = facts.resolve_orders(wh.table("ods_order", dt), user_dim, product_dim)
-    wh.overwrite_partition(facts.fact_rows(resolved), "dwd_fact_order", dt)
+    wh.overwrite_partition(facts.fact_rows(resolved), "dwd_fact_order", dt, clustered=True)
     wh.overwrite_partition(facts.rejected_orders(resolved), "dwd_rejected_order", dt)
 
     fact = wh.table("dwd_fact_order", dt)
@@ -191,7 +191,7 @@ def backfill(wh: Warehouse, start: str | None = None, end: str | None = None) ->
     days = [r.dt for r in days_df.collect()]  # one short row per day of the range
 
     rejected = facts.rejected_orders(resolved)
-    wh.overwrite_partitions(facts.fact_rows(resolved), "dwd_fact_order")
+    wh.overwrite_partitions(facts.fact_rows(resolved), "dwd_fact_order", clustered=True)
     wh.overwrite_partitions(rejected, "dwd_rejected_order")
     fact = wh.table("dwd_fact_order").where(in_range)
     # Distinct days are at most one short row per day of the range.

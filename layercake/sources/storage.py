@@ -196,11 +196,16 @@ class Warehouse:
         staged = self._staged(self._conform(df, name), name)
         staged.write.insertInto(self.qualified(name), overwrite=True)
 
-    def overwrite_partition(self, df: DataFrame, name: str, dt: str) -> None:
-        """Replace partition ``dt`` with the rows of ``df`` (empty clears it)."""
+    def overwrite_partition(self, df: DataFrame, name: str, dt: str, clustered: bool = False) -> None:
+        """Replace partition ``dt`` with the rows of ``df`` (empty clears it).
+
+        ``clustered`` says the rows are already range-partitioned by day and
+        key (as numbered facts are), so no shuffle is added before the write.
+        """
         rows = self._conform(df.where(F.col("dt") == F.lit(dt)), name).drop("dt")
         view = f"__lc_{name}_{uuid.uuid4().hex[:8]}"
-        self._clustered(rows.withColumn("dt", F.lit(dt)), name).drop("dt").createOrReplaceTempView(view)
+        with_day = rows.withColumn("dt", F.lit(dt))
+        (with_day if clustered else self._clustered(with_day, name)).drop("dt").createOrReplaceTempView(view)
         cols = ", ".join(f"`{c}`" for c in rows.columns)
         try:
             self.spark.sql(
@@ -210,19 +215,21 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def overwrite_partitions(self, df: DataFrame, name: str) -> None:
+    def overwrite_partitions(self, df: DataFrame, name: str, clustered: bool = False) -> None:
         """Replace exactly the ``dt`` partitions present in ``df``; keep all others.
 
         Dynamic overwrite is switched on for this statement only: the writer
         option is ignored by ``insertInto``, so the session setting is set and
-        restored.
+        restored. ``clustered`` skips the clustering shuffle for rows that are
+        already range-partitioned by day and key.
         """
         conf = self.spark.conf
         key = "spark.sql.sources.partitionOverwriteMode"
         before = conf.get(key)
         conf.set(key, "dynamic")
         try:
-            rows = self._clustered(self._conform(df, name), name)
+            rows = self._conform(df, name)
+            rows = rows if clustered else self._clustered(rows, name)
             rows.write.insertInto(self.qualified(name), overwrite=True)
         finally:
             conf.set(key, before)

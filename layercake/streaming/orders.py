@@ -70,7 +70,7 @@ class OrderStreamLoad:
         land_batch(batch, self.store, batch_id)
         raw = _landed(wh.spark, self.store).where(F.col("dt").isin(*days))
         resolved = facts.resolve_orders(raw, wh.table("dwd_dim_user"), wh.table("dwd_dim_product"))
-        self._replace_days(facts.fact_rows(resolved), "dwd_fact_order", days)
+        self._replace_days(facts.fact_rows(resolved), "dwd_fact_order", days, clustered=True)
         self._replace_days(facts.rejected_orders(resolved), "dwd_rejected_order", days)
 
         fact = wh.table("dwd_fact_order").where(F.col("dt").isin(*days))
@@ -86,10 +86,10 @@ class OrderStreamLoad:
         kpi_days = kpi_days.unionByName(wh.spark.createDataFrame([(d,) for d in days], "dt string")).distinct()
         wh.overwrite_partitions(sums.daily_kpi(history, days=kpi_days), "ads_daily_kpi")
 
-    def _replace_days(self, df: DataFrame, table: str, days: list[str]) -> None:
+    def _replace_days(self, df: DataFrame, table: str, days: list[str], clustered: bool = False) -> None:
         """Overwrite the partitions of ``days``; days without rows are emptied."""
         wh = self.wh
-        wh.overwrite_partitions(df, table)
+        wh.overwrite_partitions(df, table, clustered=clustered)
         present = set(_days(wh.table(table).where(F.col("dt").isin(*days))))
         written = set(_days(df))
         for day in days:
