@@ -119,16 +119,21 @@ def clean_extracts(extracts: DataFrame, spec: DimensionSpec) -> tuple[DataFrame,
     """Rows usable for versioning, and the (dt, key) pairs skipped for conflicts.
 
     Identical rows are removed with map-side partial aggregation, so a huge
-    run of copies shrinks before it is shuffled. Keys with differing rows in
-    one extract are found by a partially aggregated count and removed with an
-    anti-join, so the per-key windows that follow hold at most one row per
-    key and extract.
+    run of copies shrinks before it is shuffled. One more partially
+    aggregated pass per (dt, key) counts the distinct rows and carries the
+    row along: a key with one distinct row in an extract keeps it, a key with
+    several is skipped. Per-group state is a count and one row, so a hot key
+    never gathers its rows in one task, and the per-key windows that follow
+    hold at most one row per key and extract.
     """
     key = spec.key
     rows = extracts.where(F.col(key).isNotNull()).select("dt", key, *spec.tracked).distinct()
-    per_key = rows.groupBy("dt", key).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    skipped = per_key.where(F.col("distinct_rows") > 1)
-    clean = rows.join(skipped.select("dt", key), ["dt", key], "left_anti")
+    grouped = rows.groupBy("dt", key).agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.first(F.struct(*spec.tracked)).alias("__row"),
+    )
+    skipped = grouped.where(F.col("distinct_rows") > 1).select("dt", key, "distinct_rows")
+    clean = grouped.where(F.col("distinct_rows") == 1).select("dt", key, "__row.*")
     return clean, skipped
 
 
