@@ -31,6 +31,11 @@ def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected order rows and amount per load day and reason, to follow source quality."""
+    return q.quarantine_summary(LayeredModel(spark, source_dir).rejected)
+
+
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, raw, rejected and fact rows and every layer's count and amount."""
     m = LayeredModel(spark, source_dir)

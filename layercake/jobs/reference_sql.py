@@ -426,6 +426,10 @@ SCD2_INTEGRITY_CHECK = _with(ALL_DIMS) + (
     + _integrity("product_dim", "product_id", "product_sk", "product")
 )
 
+QUARANTINE_SUMMARY = _with(FACT_CTES) + """
+SELECT dt, reason, count(*) AS row_cnt, CAST(coalesce(sum(order_amount), 0) AS DECIMAL(18,2)) AS amount
+FROM resolved WHERE reason IS NOT NULL GROUP BY dt, reason"""
+
 REFERENCE_SQL = {
     "valid_orders": VALID_ORDERS,
     "partition_scan": PARTITION_SCAN,
@@ -468,4 +472,5 @@ REFERENCE_SQL = {
     "category_daily_sales": CATEGORY_DAILY_SALES,
     "layer_reconciliation": LAYER_RECONCILIATION,
     "scd2_integrity_check": SCD2_INTEGRITY_CHECK,
+    "quarantine_summary": QUARANTINE_SUMMARY,
 }

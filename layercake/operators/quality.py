@@ -42,6 +42,14 @@ def duplicate_order_report(orders: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Per load day and reason: rejected rows and their amount (NULL amounts count as 0)."""
+    return rejected.groupBy("dt", "reason").agg(
+        F.count(F.lit(1)).alias("row_cnt"),
+        F.coalesce(F.sum("order_amount"), F.lit(0)).cast(MONEY).alias("amount"),
+    )
+
+
 def _has_version(orders: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
     """Mark rows whose ``key`` has a version valid on their load day."""
     v = dim.select(

@@ -55,6 +55,7 @@ JOBS = {
     "category_daily_sales": sj.category_daily_sales,
     "layer_reconciliation": qj.layer_reconciliation,
     "scd2_integrity_check": qj.scd2_integrity_check,
+    "quarantine_summary": qj.quarantine_summary,
 }
 
 
