@@ -87,3 +87,17 @@ def test_past_date_rerun_keeps_other_partitions(spark, small_dir, backfilled, mo
                  "create_time", "update_time", "dt"]
     assert _rows(wh.table("dwd_fact_order", DAY), fact_cols) == _rows(
         model.fact.where(F.col("dt") == DAY), fact_cols)
+
+
+def test_consecutive_nights_merge_extracts_like_the_history(spark, small_dir, model):
+    """Nights after the first merge the new weekly extracts into the stored dimensions."""
+    wh = wj.landed_warehouse(spark, small_dir, "testnights")
+    nights = ["2025-01-01", "2025-01-10", "2025-01-16"]
+    for night in nights:
+        row = _rows(nightly.run_day(wh, night), KPI_COLUMNS)
+        assert row == _rows(model.kpi.where(F.col("dt") == night), KPI_COLUMNS)
+    from layercake.operators.dimensions import scd2_history_product, scd2_history_user
+    users = model.users.where(F.col("dt") <= nights[-1])
+    products = model.products.where(F.col("dt") <= nights[-1])
+    assert _rows(wh.table("dwd_dim_user")) == _rows(scd2_history_user(users)[0])
+    assert _rows(wh.table("dwd_dim_product")) == _rows(scd2_history_product(products, model.categories)[0])
