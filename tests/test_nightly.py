@@ -101,3 +101,26 @@ def test_consecutive_nights_merge_extracts_like_the_history(spark, small_dir, mo
     products = model.products.where(F.col("dt") <= nights[-1])
     assert _rows(wh.table("dwd_dim_user")) == _rows(scd2_history_user(users)[0])
     assert _rows(wh.table("dwd_dim_product")) == _rows(scd2_history_product(products, model.categories)[0])
+
+
+def test_backfill_resumes_after_a_stop(spark, small_dir, model, monkeypatch):
+    """A backfill stopped part-way is completed by running it again: nothing lost or doubled."""
+    from layercake.sources.storage import Warehouse
+
+    wh = wj.landed_warehouse(spark, small_dir, "testresume")
+    original = Warehouse.overwrite_partitions
+
+    def failing(self, df, name, clustered=False):
+        if name == "dws_product_daily_sales":
+            raise RuntimeError("stopped for the test")
+        return original(self, df, name, clustered=clustered)
+
+    monkeypatch.setattr(Warehouse, "overwrite_partitions", failing)
+    with pytest.raises(RuntimeError):
+        nightly.backfill(wh)
+    monkeypatch.setattr(Warehouse, "overwrite_partitions", original)
+    kpi = nightly.backfill(wh)
+    assert _rows(kpi, KPI_COLUMNS) == _rows(model.kpi, KPI_COLUMNS)
+    assert _rows(wh.table("dws_product_daily_sales")) == _rows(model.product_sales)
+    assert _rows(wh.table("dws_user_daily_summary")) == _rows(model.user_summary)
+    assert wh.table("dwd_fact_order").count() == model.fact.count()
