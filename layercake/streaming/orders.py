@@ -69,31 +69,41 @@ class OrderStreamLoad:
         wh = self.wh
         land_batch(batch, self.store, batch_id)
         raw = _landed(wh.spark, self.store).where(F.col("dt").isin(*days))
-        resolved = facts.resolve_orders(raw, wh.table("dwd_dim_user"), wh.table("dwd_dim_product"))
-        self._replace_days(facts.fact_rows(resolved), "dwd_fact_order", days, clustered=True)
-        self._replace_days(facts.rejected_orders(resolved), "dwd_rejected_order", days)
+        resolved = facts.resolve_orders(raw, wh.table("dwd_dim_user"), wh.table("dwd_dim_product")).persist()
+        try:
+            # one short row per touched day: which days get fact rows, which get rejected rows
+            per_day = resolved.groupBy("dt").agg(
+                F.count_if(F.col("reason").isNull()).alias("kept"),
+                F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+            ).collect()
+            fact_days = {r.dt for r in per_day if r.kept}
+            rejected_days = {r.dt for r in per_day if r.rejected}
+            self._replace_days(facts.fact_rows(resolved), "dwd_fact_order", days, fact_days, clustered=True)
+            self._replace_days(facts.rejected_orders(resolved), "dwd_rejected_order", days, rejected_days)
+        finally:
+            resolved.unpersist()
 
         fact = wh.table("dwd_fact_order").where(F.col("dt").isin(*days))
-        self._replace_days(sums.user_daily_summary(fact), "dws_user_daily_summary", days)
-        self._replace_days(sums.product_daily_sales(fact), "dws_product_daily_sales", days)
+        self._replace_days(sums.user_daily_summary(fact), "dws_user_daily_summary", days, fact_days)
+        self._replace_days(sums.product_daily_sales(fact), "dws_product_daily_sales", days, fact_days)
 
         first = days[0]
         later = wh.table("dwd_fact_order").where(F.col("dt") >= F.lit(first))
         users = wh.table("dwd_dim_user").select("user_sk", "user_id")
         history = sums.user_order_history(later.join(users, "user_sk", "left"),
                                           prior=nightly.prior_history(wh, first))
-        kpi_days = wh.table("dwd_fact_order").where(F.col("dt") >= F.lit(first)).select("dt").distinct()
-        kpi_days = kpi_days.unionByName(wh.spark.createDataFrame([(d,) for d in days], "dt string")).distinct()
-        wh.overwrite_partitions(sums.daily_kpi(history, days=kpi_days), "ads_daily_kpi")
+        kpi_days = sorted(set(days) | {d for d in wh.partitions("dwd_fact_order") if d >= first})
+        days_df = wh.spark.createDataFrame([(d,) for d in kpi_days], "dt string")
+        wh.overwrite_partitions(sums.daily_kpi(history, days=days_df), "ads_daily_kpi")
 
-    def _replace_days(self, df: DataFrame, table: str, days: list[str], clustered: bool = False) -> None:
-        """Overwrite the partitions of ``days``; days without rows are emptied."""
+    def _replace_days(self, df: DataFrame, table: str, days: list[str], written: set[str],
+                      clustered: bool = False) -> None:
+        """Overwrite the partitions of ``days``; touched days without rows are emptied."""
         wh = self.wh
         wh.overwrite_partitions(df, table, clustered=clustered)
-        present = set(_days(wh.table(table).where(F.col("dt").isin(*days))))
-        written = set(_days(df))
+        stored = set(wh.partitions(table))
         for day in days:
-            if day in present and day not in written:
+            if day in stored and day not in written:
                 wh.overwrite_partition(wh.table(table).limit(0), table, day)
 
 
