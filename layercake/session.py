@@ -2,13 +2,12 @@
 
 ``build_session`` is a convenience for command-line use and tests; library
 functions accept any session. Lineage is cut with reliable checkpoints in the
-folder the cluster names in ``spark.checkpoint.dir``; a folder is only chosen
-here when the session has none (as on a laptop or in tests).
+folder the cluster names in ``spark.checkpoint.dir``. Only a local session may
+leave it unset; it then uses a folder beside its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,23 +42,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; chosen here only when unset."""
-    try:
-        sc = spark.sparkContext
-    except Exception:  # sessions without a local SparkContext rely on their settings
-        sc = None
-    current = sc.getCheckpointDir() if sc is not None else None
+    """The session's reliable checkpoint folder, which every executor must reach.
+
+    A cluster has to name it in ``spark.checkpoint.dir``: without it this raises
+    ``ValueError``, since a folder of one machine would lose the others' files.
+    A local session falls back to a folder under its warehouse.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="layercake-checkpoints-")
-    if sc is None:
-        return configured
+        configured = fallback_checkpoint_dir(sc.master, spark.conf.get("spark.sql.warehouse.dir"))
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
+def fallback_checkpoint_dir(master: str, warehouse: str) -> str:
+    """The checkpoint folder of a session that names none; only local ones get one."""
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    return f"{warehouse.rstrip('/')}/_checkpoints"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint folder, for written tables."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
