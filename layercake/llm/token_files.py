@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from layercake.llm.tables import read_table
 from layercake.session import scratch_path
 
 END_ID = 2
+END = struct.pack("<I", END_ID)
 MAGIC = b"LCTOKEN1"
 HEADER_BYTES = len(MAGIC) + 32
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("n", "<i8")])
@@ -45,6 +47,9 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 1_000
 SAMPLE_BYTES = 8 << 20
 LEVEL = 3
+#: Stands for a null id; the least long, so that such documents come first.
+NO_ID = -(1 << 63)
+BATCH_DOCUMENTS = 500
 #: Encoded words each worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
@@ -70,21 +75,16 @@ class WordEncoder:
         self.tokenizer = tokenizer
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        words = text.encode().split()
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-        return b"".join(map(self.known.__getitem__, words))
-
-
-def _with_end(ids: bytes) -> bytes:
-    return ids + struct.pack("<I", END_ID)
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids and the end id, as little-endian unsigned 32-bit integers; null is empty."""
+        split = [(t or "").encode().split() for t in texts]
+        words = set(chain.from_iterable(split))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
+        return [b"".join(map(self.known.__getitem__, w)) + END for w in split]
 
 
 def train_dictionary(samples: Iterable[bytes]) -> bytes:
@@ -156,7 +156,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
     ``tokenizer_path`` is a ``tokenizers`` file that drops white space. Documents
     are in ascending order of ``doc_id`` within and across files; equal ids are
     ordered by text. A null text is empty and has only the end id; rows with a
-    null id come first and are stored with id -1. The manifest has a row per
+    null id come first. The manifest has a row per
     file: ``file``, ``part``, ``number`` (its order), ``n_docs`` and ``n_ids``.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -164,7 +164,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [_with_end(_encoder(sent.value).encode(t.as_py() or "")) for t in batch.column(0)]
+            ids = _encoder(sent.value).encode(batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
     sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS)
     samples, taken = [], 0
@@ -186,14 +186,15 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
             done.append({"file": writer.path.rpartition("/")[2], "part": part, "number": len(done),
                          "n_docs": len(writer.entries), "n_ids": sum(n for _, _, n in writer.entries)})
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                if writer is None:
-                    writer = TokenFileWriter(fs, f"{base}/part-{part:05d}-{len(done):04d}.tokens", dictionary)
-                writer.add(doc_id.as_py() if doc_id.is_valid else -1,
-                           _with_end(_encoder(sent.value).encode(text.as_py() or "")))
-                if writer.position >= FILE_BYTES:
-                    finish()
-                    writer = None
+            for at in range(0, batch.num_rows, BATCH_DOCUMENTS):
+                some = batch.slice(at, BATCH_DOCUMENTS)
+                for doc_id, ids in zip(some.column(0).to_pylist(), _encoder(sent.value).encode(some.column(1).to_pylist())):
+                    if writer is None:
+                        writer = TokenFileWriter(fs, f"{base}/part-{part:05d}-{len(done):04d}.tokens", dictionary)
+                    writer.add(NO_ID if doc_id is None else doc_id, ids)
+                    if writer.position >= FILE_BYTES:
+                        finish()
+                        writer = None
         if writer is not None:
             finish()
         yield pa.RecordBatch.from_pylist(done, schema=pa.schema(
@@ -235,7 +236,7 @@ def read_documents(spark: SparkSession, folder: str, describe: Callable[[int, by
                     start += int(entry["n"])
                 yield pa.RecordBatch.from_pylist(rows)
     return (placed.select("file", "start").repartition(F.col("file")).mapInArrow(read, schema)
-            .withColumn("doc_id", F.when(F.col("doc_id") >= 0, F.col("doc_id"))))
+            .withColumn("doc_id", F.when(F.col("doc_id") != F.lit(NO_ID), F.col("doc_id"))))
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
