@@ -28,7 +28,10 @@ from layercake.llm.tables import read_table, stage
 
 SPAN = 100
 ANCHOR = 32
-SHARD_BYTES = 4 << 20
+#: A shard ends with the anchor that fills it; only an anchor of more than
+#: ``MOST_SHARDS`` times that size is split.
+SHARD_BYTES = 1 << 19
+MOST_SHARDS = 16
 #: A place in the corpus is the document's rank in its task and the byte, in one number.
 PLACE_BITS = 34
 #: Stands for a null id.
@@ -130,7 +133,7 @@ def _shared_spans(pieces: DataFrame, span: int, shard_bytes: int) -> DataFrame:
         shards, size, last = [[]], 0, None
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= shard_bytes:
+                if size >= shard_bytes and (row[0] != last or size >= MOST_SHARDS * shard_bytes):
                     if row[0] != last:
                         yield runs(shards)
                         shards = []

@@ -24,11 +24,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
     Suffixes are first sorted by eight bytes. Groups that are still equal are
     then sorted by the rank of the suffix behind, which doubles the depth each
-    time; suffixes already in place are left alone.
+    time; suffixes already in place are left alone. The text has under 2**31 bytes.
     """
     n = len(text)
     words = words_at_every_byte(text)
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     ordered = words[order]
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]]) if n else np.empty(0, bool)
     rank = np.empty(n + 1, np.int64)
@@ -47,11 +47,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
             return order
         starts = order[places]
         behind = rank[np.minimum(starts + depth, n)]
-        sorted_now = np.lexsort((behind, rank[starts]))
-        starts, behind = starts[sorted_now], behind[sorted_now]
+        both = (rank[starts] << 32) | behind
+        sorted_now = np.argsort(both)
+        starts, both = starts[sorted_now], both[sorted_now]
         order[places] = starts
-        group = rank[starts]
-        new = np.concatenate([[True], (group[1:] != group[:-1]) | (behind[1:] != behind[:-1])])
+        new = np.concatenate([[True], both[1:] != both[:-1]])
         rank[starts] = places[np.maximum.accumulate(np.where(new, np.arange(len(places)), 0))] + 1
         depth *= 2
 

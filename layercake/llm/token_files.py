@@ -51,7 +51,7 @@ LEVEL = 3
 NO_ID = -(1 << 63)
 BATCH_DOCUMENTS = 500
 #: Encoded words each worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 
 def default_tokenizer() -> str:
@@ -82,7 +82,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
         return [b"".join(map(self.known.__getitem__, w)) + END for w in split]
 

@@ -37,7 +37,7 @@ CERTAINTY = 100
 FUZZY_LETTERS = 5
 CONTEXT_CHARS = 60
 #: Distinct harmless words each worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 THRESHOLD = 0.5
 
 WORD = re.compile(r"[^\W\d_]+")
