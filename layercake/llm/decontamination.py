@@ -75,23 +75,25 @@ def find_items(postings: DataFrame, words: DataFrame, n_terms: int, window_words
     counts = postings.where("term is not null").groupBy("term").agg(F.count("*").alias("n_postings"))
     ranked = words.join(counts, "term", "left").fillna(0, ["n_postings"])
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window_words - 1)
+    present = F.col("n_postings") > 0
     anchors = (ranked
-               .withColumn("rarest", F.min(F.struct("n_postings", "at", "term")).over(ahead))
+               .withColumn("rarest", F.min(F.when(present, F.struct("n_postings", "at", "term"))).over(ahead))
+               .withColumn("absent", F.count_if(~present).over(ahead))
                .where(F.col("at") <= F.greatest(F.col("item_words") - window_words, F.lit(0)))
-               .where("rarest.n_postings > 0")
+               .where(F.col("rarest").isNotNull() & (F.col("absent") <= gaps))
                .select("item", "rarest.at", "rarest.term").distinct())
     aligned = (postings.where("term is not null").join(_small(anchors, n_terms), "term")
                .select("doc", "item", (F.col("pos") - F.col("at")).alias("shift")).distinct())
     expected = aligned.join(_small(words.select("item", "at", "term", "item_words"), n_terms), "item").select(
         "doc", "item", "shift", "at", "term", "item_words", (F.col("shift") + F.col("at")).alias("pos"))
-    present = expected.join(postings.select("doc", "pos", "term"), ["doc", "pos", "term"])
+    found = expected.join(postings.select("doc", "pos", "term"), ["doc", "pos", "term"])
 
     line = Window.partitionBy("doc", "item", "shift").orderBy("at")
     need = F.least(F.lit(window_words), F.col("item_words"))
     run = Window.partitionBy("doc", "item", "shift", "run")
     near = line.rangeBetween(0, window_words - 1)
     reach = line.rangeBetween(1 - window_words, 0)
-    return (present
+    return (found
             .withColumn("run", F.col("at") - F.row_number().over(line))
             .withColumn("exact", F.count("*").over(run) >= need)
             .withColumn("starts", F.count("*").over(near) >= need - F.when(need == window_words, gaps).otherwise(0))

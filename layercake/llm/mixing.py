@@ -58,7 +58,7 @@ def shard_counts(slots: list[int], shard_slots: int = SHARD_SLOTS, seed: int = S
             row += np.minimum(rng.multinomial(size - row.sum(), rest / rest.sum()), rest)
         rows.append(row)
         left -= row
-    return np.array(rows, np.int64).reshape(-1, len(slots))
+    return np.array(rows, np.int64).reshape(len(rows), len(slots))
 
 
 def permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarray:
