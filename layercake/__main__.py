@@ -13,6 +13,7 @@ with the recommended settings is built.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
         p.add_argument("--prefix", default="", help="prefix of the layer namespaces")
         if name == "create-tables":
-            p.add_argument("--reset", action="store_true", help="drop the namespaces first")
+            p.add_argument("--reset", action="store_true", help="drop and declare the tables anew; stored files stay")
         if name == "land":
             p.add_argument("--raw", required=True, help="folder of raw extracts as Parquet tables")
         if name == "run-day":
@@ -65,10 +66,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "run-day":
         nightly.run_day(wh, args.dt).select(*KPI_COLUMNS).show(truncate=False)
     elif args.command == "backfill":
-        nightly.backfill(wh, args.start, args.end).select(*KPI_COLUMNS).orderBy("dt").show(1000, truncate=False)
+        print("days loaded:", nightly.backfill(wh, args.start, args.end).count(), "in", wh.qualified("ads_daily_kpi"))
     elif args.command == "load-files":
         wh.create_tables()
-        landing.load_delivered(wh, landing.read_lines(spark, args.files)).show(1000, truncate=False)
+        report = f"{args.warehouse.rstrip('/')}/landing_reports/{uuid.uuid4().hex}"
+        landing.load_delivered(wh, landing.read_lines(spark, args.files)).write.option("header", True).csv(report)
+        print("report per file:", report)
 
 
 if __name__ == "__main__":

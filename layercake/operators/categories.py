@@ -113,7 +113,7 @@ def with_category_as_of(rows: DataFrame, categories: DataFrame, day_col: str = "
     return rows.join(snap, day_col, "left").join(cats, cond, "left").drop("__snap_dt", "__cat_dt", "__cid")
 
 
-def ancestry(categories: DataFrame, dt: str, max_depth: int | None = None) -> DataFrame:
+def ancestry(categories: DataFrame, dt: str) -> DataFrame:
     """Resolve every category of snapshot ``dt`` to its root, to any depth.
 
     Walks parent links one level per iteration with a join against the
@@ -137,8 +137,6 @@ def ancestry(categories: DataFrame, dt: str, max_depth: int | None = None) -> Da
         )
     )
     links = reliable_checkpoint(links)
-    node_count = links.count()
-    limit = max_depth if max_depth is not None else node_count + 1
 
     active = links.select(
         F.col("node").alias("category_id"),
@@ -146,7 +144,7 @@ def ancestry(categories: DataFrame, dt: str, max_depth: int | None = None) -> Da
         F.array(F.col("node")).alias("trail"),
     )
     finished = []
-    for step in range(limit + 1):
+    while True:  # ends by itself: a walk that repeats an id is a cycle
         step_df = active.join(links, F.col("cur") == F.col("node"), "left")
         status = (
             F.when(F.col("node_ambiguous"), F.lit("ambiguous"))
@@ -171,8 +169,6 @@ def ancestry(categories: DataFrame, dt: str, max_depth: int | None = None) -> Da
         )
         if active.isEmpty():
             break
-    else:
-        finished.append(active.select("category_id", "trail", F.lit("cycle").alias("status")))
 
     result = finished[0]
     for part in finished[1:]:

@@ -86,7 +86,7 @@ def version_faults(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     flagged = dim.select(
         spec.key, "start_date", "end_date", "is_current",
         (F.col("start_date") <= prev_end).alias("__overlap"),
-        (prev_end.isNotNull() & (F.col("start_date") > add_days(prev_end, 1))).alias("__gap"),
+        (prev_end.isNotNull() & (add_days(F.col("start_date"), -1) > prev_end)).alias("__gap"),
     )
     return flagged.groupBy(spec.key).agg(
         F.count_if(F.col("is_current") == 1).alias("open_versions"),

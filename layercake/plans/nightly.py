@@ -32,6 +32,7 @@ from layercake.operators import facts
 from layercake.operators import quality as q
 from layercake.operators import summaries as sums
 from layercake.schemas import OPEN_END_DATE
+from layercake.session import reliable_checkpoint
 from layercake.sources.storage import Warehouse
 
 
@@ -161,7 +162,7 @@ def run_day(wh: Warehouse, dt: str | None = None) -> DataFrame:
 
 def _clear_missing(wh: Warehouse, table: str, days: list[str], present: set[str]) -> None:
     """Empty the partitions of ``days`` that the new data does not cover."""
-    empty = wh.table(table).limit(0)
+    empty = wh.spark.createDataFrame([], wh.table(table).schema)
     stored = set(wh.partitions(table))
     for day in days:
         if day not in present and day in stored:
@@ -172,7 +173,8 @@ def backfill(wh: Warehouse, start: str | None = None, end: str | None = None) ->
     """Load every date of [start, end] (default: the raw order range) in one run.
 
     The result equals ``run_day`` applied to each date in order, starting
-    from the stored state: dimensions are brought up to ``end``, every fact,
+    from the stored state: dimensions are brought up to ``end`` unless later days
+    are loaded already, every fact,
     summary and KPI partition of the range is rewritten (stale ones cleared),
     and new buyers also read summaries stored before ``start``.
     """
@@ -182,25 +184,26 @@ def backfill(wh: Warehouse, start: str | None = None, end: str | None = None) ->
         lo, hi = orders.agg(F.min("dt"), F.max("dt")).first()
         start, end = start or lo, end or hi
     start, end = require_date(start), require_date(end)
-    refresh_dimensions(wh, end)
+    latest = latest_loaded_day(wh)
+    if latest is None or end >= latest:
+        refresh_dimensions(wh, end)
 
     user_dim, product_dim = wh.table("dwd_dim_user"), wh.table("dwd_dim_product")
     in_range = (F.col("dt") >= F.lit(start)) & (F.col("dt") <= F.lit(end))
-    resolved = facts.resolve_orders(orders.where(in_range), user_dim, product_dim)
+    resolved = reliable_checkpoint(facts.resolve_orders(orders.where(in_range), user_dim, product_dim))
     days_df = sums.day_spine(F.lit(start), F.lit(end), wh.spark.range(1))
     days = [r.dt for r in days_df.collect()]  # one short row per day of the range
 
-    rejected = facts.rejected_orders(resolved)
     wh.overwrite_partitions(facts.fact_rows(resolved), "dwd_fact_order", clustered=True)
-    wh.overwrite_partitions(rejected, "dwd_rejected_order")
-    fact = wh.table("dwd_fact_order").where(in_range)
-    # Distinct days are at most one short row per day of the range.
-    present = {r.dt for r in fact.select("dt").distinct().collect()}
-    rejected_days = {r.dt for r in wh.table("dwd_rejected_order").where(in_range)
-                     .join(rejected.select("dt").distinct(), "dt", "left_semi")
-                     .select("dt").distinct().collect()}
+    wh.overwrite_partitions(facts.rejected_orders(resolved), "dwd_rejected_order")
+    # One short row per day of the range. Only the new rows tell which days have any.
+    found = resolved.groupBy("dt").agg(F.count_if(F.col("reason").isNull()).alias("facts"),
+                                       F.count_if(F.col("reason").isNotNull()).alias("rejected")).collect()
+    present = {r.dt for r in found if r.facts}
+    rejected_days = {r.dt for r in found if r.rejected}
     _clear_missing(wh, "dwd_fact_order", days, present)
     _clear_missing(wh, "dwd_rejected_order", days, rejected_days)
+    fact = wh.table("dwd_fact_order").where(in_range)
 
     wh.overwrite_partitions(sums.user_daily_summary(fact), "dws_user_daily_summary")
     wh.overwrite_partitions(sums.product_daily_sales(fact), "dws_product_daily_sales")

@@ -43,10 +43,10 @@ LANDING_PROBLEMS = S._struct(
 )
 
 TABLES: dict[str, TableDef] = {t.name: t for t in [
-    TableDef("ods", "ods_category", S.ODS_CATEGORY, True, "Category snapshots as delivered"),
-    TableDef("ods", "ods_user", S.ODS_USER, True, "User extracts as delivered"),
-    TableDef("ods", "ods_product", S.ODS_PRODUCT, True, "Product extracts as delivered"),
-    TableDef("ods", "ods_order", S.ODS_ORDER, True, "Order extracts by update time, as delivered"),
+    TableDef("ods", "ods_category", S.ODS_CATEGORY, True, "Category snapshots as delivered", ("dt",)),
+    TableDef("ods", "ods_user", S.ODS_USER, True, "User extracts as delivered", ("dt",)),
+    TableDef("ods", "ods_product", S.ODS_PRODUCT, True, "Product extracts as delivered", ("dt",)),
+    TableDef("ods", "ods_order", S.ODS_ORDER, True, "Order extracts by update time, as delivered", ("dt",)),
     TableDef("dwd", "dwd_dim_category", S.DIM_CATEGORY, False, "Type 1 category dimension"),
     TableDef("dwd", "dwd_dim_user", S.DIM_USER, False, "Type 2 user dimension"),
     TableDef("dwd", "dwd_dim_product", S.DIM_PRODUCT, False, "Type 2 product dimension"),

@@ -9,6 +9,7 @@ so a restart from the checkpoint neither loses nor doubles a version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from layercake.operators import dimensions as dims
@@ -30,6 +31,8 @@ class DimensionStreamMerge:
                 built, _ = dims.scd2_history(batch.where(batch.dt == day), self.spec, enrich=self.enrich)
                 self.wh.replace_table(built, self.table)
                 continue
+            if day < stored.agg(F.max("start_date")).first()[0]:
+                continue  # merged before the stream stopped
             merged, _ = dims.scd2_merge(stored, batch, day, self.spec, enrich=self.enrich)
             self.wh.replace_table(merged, self.table)
 

@@ -165,12 +165,17 @@ class OrdersByCreateDay:
         (classified.where(~F.col("on_time")).select("order_id", "dt", "create_date")
          .write.mode("overwrite").parquet(f"{self.late}/batch_id={batch_id}"))
         spark = self.spark
-        all_rows = spark.read.option("basePath", self.rows).parquet(self.rows)
         touched = [r.create_date for r in classified.select("create_date").distinct().collect()]
         if not touched:
             return
-        horizon = all_rows.agg(F.max("dt")).first()[0]
-        counts = create_day_counts(all_rows.where(F.col("create_date").isin(*touched))).withColumn(
+        all_rows = spark.read.option("basePath", self.rows).parquet(self.rows)
+        horizon, earlier = all_rows.agg(
+            F.max("dt"), F.max(F.when(F.col("batch_id") != batch_id, F.col("dt")))).first()
+        # Days that were still open before this batch may be final after it.
+        due = F.col("create_date").isin(*touched)
+        if earlier:
+            due = due | (F.col("create_date") >= F.date_sub(F.to_date(F.lit(earlier)), LATENESS_DAYS))
+        counts = create_day_counts(all_rows.where(due)).withColumn(
             "final", F.date_add(F.col("create_date"), LATENESS_DAYS) < F.to_date(F.lit(horizon))
         )
         conf = spark.conf

@@ -20,13 +20,14 @@ COLUMNS = {
 
 
 def split(line: str) -> list[str]:
-    """Split at commas with an even number of double quotes after them."""
-    out, start = [], 0
-    for i, ch in enumerate(line):
-        if ch == "," and line[i + 1:].count('"') % 2 == 0:
-            out.append(line[start:i])
-            start = i + 1
-    out.append(line[start:])
+    """Read from left to right; a comma ends a field unless a double quote is open."""
+    out, quoted = [""], False
+    for ch in line:
+        quoted ^= ch == '"'
+        if ch == "," and not quoted:
+            out.append("")
+        else:
+            out[-1] += ch
     return out
 
 
