@@ -50,8 +50,8 @@ LEVEL = 3
 #: Stands for a null id; the least long, so that such documents come first.
 NO_ID = -(1 << 63)
 BATCH_DOCUMENTS = 500
-#: Encoded words each worker remembers before it starts afresh.
-REMEMBERED_WORDS = 150_000
+#: Encoded words each worker remembers before it forgets those met in one batch only.
+REMEMBERED_WORDS = 250_000
 
 
 def default_tokenizer() -> str:
@@ -74,14 +74,17 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.known: dict[bytes, bytes] = {}
+        self.recurring: set[bytes] = set()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian unsigned 32-bit integers; null is empty."""
         split = [(t or "").encode().split() for t in texts]
         words = set(chain.from_iterable(split))
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
+            self.known = {w: self.known[w] for w in self.recurring}
+            self.recurring = set()
+        new = words - self.known.keys()
+        self.recurring |= words - new
         coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
         return [b"".join(map(self.known.__getitem__, w)) + END for w in split]
