@@ -33,6 +33,9 @@ _OFFSET = "__lc_offset"
 # and the row position within the partition in the lower 33 bits.
 _POSITION_BITS = 33
 
+#: Offset rows that are broadcast at most; each takes some tens of bytes.
+BROADCAST_OFFSETS = 200_000
+
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -74,11 +77,15 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column | str], name: str, *,
     )
     offsets = counts.withColumn(_OFFSET, F.coalesce(F.sum(_CNT).over(earlier), F.lit(0))).drop(_CNT)
 
-    # offsets holds one row per (range partition, group) that has rows: at most
-    # the number of partitions plus the number of groups, so broadcasting it is
-    # safe at any table size.
+    # One row per (range partition, group) that has rows: at most the number of
+    # partitions plus that of groups. Few are broadcast; many small groups are
+    # left to an ordinary join.
+    offsets = reliable_checkpoint(offsets.withColumnsRenamed({c: f"__lc_of_{c}" for c in (_PART, *group_by)}))
+    if offsets.count() <= BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
+    same_group = [F.col(c).eqNullSafe(F.col(f"__lc_of_{c}")) for c in (_PART, *group_by)]
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    keyed = stamped.withColumn(_PART, part).join(F.broadcast(offsets), [_PART, *group_by])
+    keyed = stamped.withColumn(_PART, part).join(offsets, same_group)
     key = (start_col + F.col(_OFFSET) + (F.col(_POS) - F.col(_FIRST)) + F.lit(1)).cast("bigint")
     return keyed.select(key.alias(name), *[F.col(c) for c in df.columns])
 

@@ -97,10 +97,9 @@ def version_faults(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def _labelled_checks(frame: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    """One (check, violations) row per named one-row aggregate of ``frame``."""
-    parts = [frame.agg(value.cast("bigint").alias("violations")).select(
-        F.lit(name).alias("check"), "violations") for name, value in checks.items()]
-    return reduce(DataFrame.unionByName, parts)
+    """One (check, violations) row per named aggregate of ``frame``, all taken in one pass."""
+    counted = frame.agg(*[value.cast("bigint").alias(name) for name, value in checks.items()])
+    return counted.unpivot([], list(checks), "check", "violations")
 
 
 def scd2_integrity(dim: DataFrame, spec: DimensionSpec, label: str) -> DataFrame:

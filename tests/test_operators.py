@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from layercake.functions import conform, for_date
 from layercake.operators import categories as cats
+from layercake.operators import keys
 from layercake.operators import summaries as sums
 from layercake.operators.keys import surrogate_key
 from layercake.plans.model import LayeredModel
@@ -31,6 +32,14 @@ def test_surrogate_key_matches_a_global_sort_under_skew(spark):
     assert [(r.k, r.v) for r in by_key] == sorted(rows, key=_sort_key)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_surrogate_key_numbers_the_null_group_too(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(keys, "BROADCAST_OFFSETS", broadcast_rows)
+    df = spark.createDataFrame([(g, i) for i in range(20) for g in (None, "a")], "g string, k int")
+    keyed = surrogate_key(df, ["k"], "sk", group_by=["g"], num_partitions=4).collect()
+    assert sorted((r.g or "", r.sk) for r in keyed) == [(g, i) for g in ("", "a") for i in range(1, 21)]
+
+
 def test_surrogate_key_restarts_per_group_and_honours_start(spark):
     rnd = random.Random(9)
     rows = [(rnd.choice(["d1", "d2", "d3"]), rnd.randint(0, 50)) for _ in range(2000)]

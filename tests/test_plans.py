@@ -65,3 +65,30 @@ def test_results_do_not_depend_on_input_partitioning(spark, small_dir):
     ka = sums.product_daily_sales(facts.fact_lines(facts.resolve_orders(base, m.user_dim, m.product_dim)))
     kb = sums.product_daily_sales(facts.fact_lines(facts.resolve_orders(shuffled, m.user_dim, m.product_dim)))
     assert Counter(map(tuple, ka.collect())) == Counter(map(tuple, kb.collect()))
+
+
+def test_order_lookup_splits_a_hot_user(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        hot = F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id") % 1000)
+        orders = spark.range(0, 60_000, 1, 8).select(
+            F.col("id").alias("order_id"), hot.alias("user_id"), F.lit("2025-03-01").alias("dt"))
+        users = spark.range(1000).select(
+            F.col("id").alias("user_id"), (F.col("id") + 1).alias("user_sk"),
+            F.lit("2025-01-01").alias("start_date"), F.lit("9999-12-31").alias("end_date"))
+        found = facts.point_in_time_lookup(orders, users)
+        rows = found.collect()
+        assert len(rows) == 60_000 and all(r.user_sk == r.user_id + 1 for r in rows)
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
