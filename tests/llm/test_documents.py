@@ -184,3 +184,12 @@ def test_one_document_is_read_by_its_index(tmp_path):
 ])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_word_encoder_forgets_without_changing_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 3)
+    tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
+    encoder = token_files.WordEncoder(tokenizer)
+    for text in ["one two three four", "one five", "one two six seven", None, "six one eight nine ten", "two one"]:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
+        assert encoder.encode([text]) == [np.array(ids, "<u4").tobytes()]
