@@ -15,6 +15,7 @@ again replaces its file and leaves no half-written one.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import struct
@@ -27,6 +28,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,9 +51,14 @@ SAMPLE_BYTES = 8 << 20
 LEVEL = 3
 #: Stands for a null id; the least long, so that such documents come first.
 NO_ID = -(1 << 63)
-BATCH_DOCUMENTS = 500
-#: Encoded words each worker remembers before it forgets those met in one batch only.
+#: Encoded words and pieces of words that each worker remembers.
 REMEMBERED_WORDS = 250_000
+REMEMBERED_PIECES = 100_000
+#: Visible characters up to Latin Extended-A: composed already, and no white space.
+LATIN = "!-~\xa1-\u017f"
+#: Byte-level vocabularies write visible Latin-1 bytes as themselves, the others as U+0100 onwards in turn.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SIGNS = {byte: 0x100 + n for n, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
 def default_tokenizer() -> str:
@@ -64,30 +71,81 @@ def _open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
 
 
-class WordEncoder:
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class PieceEncoder:
+    """Encodes words of Latin letters, digits and signs without the tokenizer's own passes over them.
+
+    For tokenizers that lower-case, cut words by a pattern and spell the pieces by
+    bytes: such words need no other normalizing, so the pattern cuts them here and
+    only new pieces go to the tokenizer's model. Any other word, and any that holds
+    a token added to the vocabulary, is left to the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        parts = json.loads(tokenizer.to_str())
+        self.unsuited = re.compile("|".join([f"[^{LATIN}]", *(re.escape(t["content"]) for t in parts["added_tokens"])])).search
+        self.cut = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        model = tokenizer.model
+
+        @lru_cache(maxsize=REMEMBERED_PIECES)
+        def piece_ids(piece: str) -> bytes:
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+            return _packed([t.id for t in model.tokenize(piece)])
+        self.piece_ids = piece_ids
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether the tokenizer works in these steps and no others."""
+        parts = json.loads(tokenizer.to_str())
+        steps = [[step["type"] for step in (parts[kind] or {}).get(name, [])]
+                 for kind, name in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        if steps != [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]] or parts["model"]["type"] != "BPE":
+            return False
+        blanks, (split, spell) = parts["normalizer"]["normalizers"][1], parts["pre_tokenizer"]["pretokenizers"]
+        return (blanks["pattern"] == {"Regex": r"\s+"} and "Regex" in split["pattern"] and split["invert"]
+                and split["behavior"] == "Removed" and not spell["add_prefix_space"] and not spell["use_regex"])
+
+    def encode(self, word: str) -> bytes:
+        """The ids of a word that is not ``unsuited``."""
+        pieces = self.cut(word.lower())
+        return self.piece_ids(pieces[0]) if len(pieces) == 1 else b"".join(map(self.piece_ids, pieces))
+
+
+class WordEncoder(dict[bytes, bytes]):
     """Encodes texts by a tokenizer that drops white space, word by word.
 
     As no token spans white space, the ids of a text are those of its words in
-    turn; most words recur, and their ids are remembered.
+    turn. Most words recur, so this dictionary remembers their ids; once it is full,
+    its words become ``older`` and are forgotten unless they recur before it is full again.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
         self.tokenizer = tokenizer
-        self.known: dict[bytes, bytes] = {}
-        self.recurring: set[bytes] = set()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids and the end id, as little-endian unsigned 32-bit integers; null is empty."""
-        split = [(t or "").encode().split() for t in texts]
-        words = set(chain.from_iterable(split))
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {w: self.known[w] for w in self.recurring}
-            self.recurring = set()
-        new = words - self.known.keys()
-        self.recurring |= words - new
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-        return [b"".join(map(self.known.__getitem__, w)) + END for w in split]
+        self.pieces = PieceEncoder(tokenizer) if PieceEncoder.suits(tokenizer) else None
+        self.older: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode()
+            if self.pieces and not self.pieces.unsuited(text):
+                ids = self.pieces.encode(text)
+            else:
+                ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The text's ids and the end id, as little-endian unsigned 32-bit integers; null is empty."""
+        if len(self) > REMEMBERED_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").encode().split())) + END
 
 
 def train_dictionary(samples: Iterable[bytes]) -> bytes:
@@ -167,7 +225,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _encoder(sent.value).encode(batch.column(0).to_pylist())
+            ids = map(_encoder(sent.value).encode, batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
     sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS)
     samples, taken = [], 0
@@ -183,21 +241,20 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = _open_folder(folder)
         part, done, writer = TaskContext.get().partitionId(), [], None
+        encoder = _encoder(sent.value)
 
         def finish() -> None:
             writer.close()
             done.append({"file": writer.path.rpartition("/")[2], "part": part, "number": len(done),
                          "n_docs": len(writer.entries), "n_ids": sum(n for _, _, n in writer.entries)})
         for batch in batches:
-            for at in range(0, batch.num_rows, BATCH_DOCUMENTS):
-                some = batch.slice(at, BATCH_DOCUMENTS)
-                for doc_id, ids in zip(some.column(0).to_pylist(), _encoder(sent.value).encode(some.column(1).to_pylist())):
-                    if writer is None:
-                        writer = TokenFileWriter(fs, f"{base}/part-{part:05d}-{len(done):04d}.tokens", dictionary)
-                    writer.add(NO_ID if doc_id is None else doc_id, ids)
-                    if writer.position >= FILE_BYTES:
-                        finish()
-                        writer = None
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                if writer is None:
+                    writer = TokenFileWriter(fs, f"{base}/part-{part:05d}-{len(done):04d}.tokens", dictionary)
+                writer.add(NO_ID if doc_id.as_py() is None else doc_id.as_py(), encoder.encode(text.as_py()))
+                if writer.position >= FILE_BYTES:
+                    finish()
+                    writer = None
         if writer is not None:
             finish()
         yield pa.RecordBatch.from_pylist(done, schema=pa.schema(

@@ -192,4 +192,16 @@ def test_word_encoder_forgets_without_changing_ids(monkeypatch):
     encoder = token_files.WordEncoder(tokenizer)
     for text in ["one two three four", "one five", "one two six seven", None, "six one eight nine ten", "two one"]:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
-        assert encoder.encode([text]) == [np.array(ids, "<u4").tobytes()]
+        assert encoder.encode(text) == np.array(ids, "<u4").tobytes()
+
+
+def test_word_encoder_agrees_with_the_tokenizer_on_every_kind_of_word():
+    """Made-up words: each Latin character in several places, contractions, added tokens, other scripts."""
+    tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
+    assert token_files.PieceEncoder.suits(tokenizer)
+    words = [form.format(chr(c)) for c in range(0x21, 0x250) for form in ("{}", "Ab{}c", "{0}{0}x'S1", "don't{}")]
+    words += ["<|endoftext|>", "a<|startoftext|>B", "I'LL'd", "e\u0301a", "\u4f60\u597d,ok", "x\u00a0y", "\u00a0", "\x1c", "a\x85b", "\u0130I"]
+    encoder = token_files.WordEncoder(tokenizer)
+    for text in [*words, " ".join(words)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == [
+            *tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID], text
