@@ -108,6 +108,13 @@ REJECTED_ORDER = _struct(
     "order_id BIGINT, user_id BIGINT, product_id BIGINT, order_amount DECIMAL(10,2), "
     "order_status TINYINT, create_time STRING, update_time STRING, dt STRING, reason STRING"
 )
+ORDER_LIFECYCLE = _struct(
+    "order_id BIGINT, user_sk BIGINT, product_sk BIGINT, order_amount DECIMAL(10,2), "
+    "order_status TINYINT, create_time TIMESTAMP_NTZ, first_dt STRING, paid_dt STRING, "
+    "shipped_dt STRING, completed_dt STRING, cancelled_dt STRING, last_dt STRING, "
+    "last_update_time TIMESTAMP_NTZ"
+)
+SKIPPED_KEY = _struct("table_name STRING, key BIGINT, dt STRING")
 
 # ---- DWS: daily summaries ----
 USER_DAILY_SUMMARY = _struct(
@@ -127,6 +134,8 @@ DAILY_KPI = _struct(
     "avg_order_amount DECIMAL(10,2), cancel_rate DECIMAL(8,4), dt STRING"
 )
 
+NIGHTLY_ALERT = _struct("measure STRING, value DECIMAL(18,2), baseline DECIMAL(18,2), dt STRING")
+
 # Column order of the KPI row as reported (date first).
 KPI_COLUMNS = [
     "dt", "dau", "new_user_cnt", "order_cnt", "order_amount", "pay_cnt", "pay_amount",

@@ -62,6 +62,10 @@ TABLES: dict[str, TableDef] = {t.name: t for t in [
     TableDef("ads", "ads_quality_report", QUALITY_REPORT, True, "Data-quality checks per load day", ("dt",)),
     TableDef("ods", "ods_landing_problems", LANDING_PROBLEMS, True,
              "Malformed lines of delivered files", ("dt",)),
+    TableDef("dwd", "dwd_order_lifecycle", S.ORDER_LIFECYCLE, False, "Latest state and milestones of every order"),
+    TableDef("dwd", "dwd_skipped_key", S.SKIPPED_KEY, True,
+             "Keys skipped by the dimension builds because their rows in one extract differ", ("dt",)),
+    TableDef("ads", "ads_nightly_alert", S.NIGHTLY_ALERT, True, "Unusual volumes and skipped keys", ("dt",)),
 ]}
 
 # Column comments of the KPI table (the only published table).
