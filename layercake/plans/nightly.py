@@ -31,8 +31,9 @@ from layercake.operators import dimensions as dims
 from layercake.operators import facts
 from layercake.operators import quality as q
 from layercake.operators import summaries as sums
-from layercake.schemas import OPEN_END_DATE
+from layercake.schemas import KPI_COLUMNS, OPEN_END_DATE
 from layercake.session import reliable_checkpoint
+from layercake.sources.landing import load_delivered
 from layercake.sources.storage import Warehouse
 
 
@@ -218,3 +219,37 @@ def backfill(wh: Warehouse, start: str | None = None, end: str | None = None) ->
 def rerun_day(wh: Warehouse, dt: str) -> DataFrame:
     """Rerun a past date: dimensions stay, keys resolve as of the date, only its partitions change."""
     return run_day(wh, dt)
+
+
+def run_delivered(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Land delivered files and run every date of their orders, in date order; the KPI rows.
+
+    ``lines`` are the numbered lines of the files. All files of a table and day form
+    one extract. Running the same files again changes nothing.
+    """
+    wh.create_tables()
+    load_delivered(wh, lines)
+    bounds = wh.table("ods_order").agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
+    if bounds.lo is None:
+        return wh.table("ads_daily_kpi")
+    days = sums.day_spine(F.lit(bounds.lo), F.lit(bounds.hi), wh.spark.range(1))
+    for day in sorted(r.dt for r in days.collect()):  # one short row per day
+        run_day(wh, day)
+    return wh.table("ads_daily_kpi").where(F.col("dt").between(bounds.lo, bounds.hi))
+
+
+def restate(wh: Warehouse) -> DataFrame:
+    """Bring every layer in line with raw days that were delivered anew.
+
+    Dimension versions are built afresh, as an earlier extract may have changed, and
+    then all days are loaded again. Returns the KPI row of every day, and ``restated``:
+    whether it differs from the row before.
+    """
+    measures = [c for c in KPI_COLUMNS if c != "dt"]
+    before = reliable_checkpoint(wh.table("ads_daily_kpi").select("dt", F.struct(*measures).alias("before")))
+    days = sorted({*wh.partitions("ads_daily_kpi"), *wh.partitions("ods_order")})
+    for name in ("dwd_dim_user", "dwd_dim_product"):
+        wh.replace_table(wh.table(name).limit(0), name)
+    kpi = backfill(wh, days[0], days[-1])
+    return kpi.join(before, "dt", "left").select(
+        *KPI_COLUMNS, (~F.struct(*measures).eqNullSafe(F.col("before"))).alias("restated"))

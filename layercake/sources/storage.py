@@ -247,11 +247,14 @@ class Warehouse:
         return sorted(r[0].split("=", 1)[1] for r in rows)
 
     def add_partition(self, name: str, dt: str, location: str) -> None:
-        """Register an existing folder as partition ``dt`` of a raw table."""
-        self.spark.sql(
-            f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS PARTITION (dt = '{dt}') "
-            f"LOCATION '{location}'"
-        )
+        """Register a delivered folder, where it lies, as partition ``dt`` of a raw table.
+
+        The folder holds files in the table's format, without ``dt``. It takes the place
+        of a folder registered before, whose files stay.
+        """
+        table = self.qualified(name)
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = '{dt}') LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {table} PARTITION (dt = '{dt}') SET LOCATION '{location}'")
 
 
 def csv_field(col) -> "F.Column":
