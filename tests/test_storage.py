@@ -70,3 +70,13 @@ def test_csv_export_has_one_header_and_plain_decimals(spark, scratch):
     assert "2024-03-01,2,2,4,46.02,2,21.02,0.5000,11.51,0.2500" in lines
     assert "2024-03-03,0,0,,,,,,," in lines
     assert len(lines) == 3
+
+
+def test_delivered_folders_become_partitions_where_they_lie(spark, wh, scratch):
+    """Made-up users: a first delivery, and a corrected one that takes its place."""
+    for name in ("first", "corrected"):
+        spark.createDataFrame([(1, name)], "user_id long, user_name string").write.orc(f"{scratch}/{name}")
+        for _ in range(2):  # registering a folder again changes nothing
+            wh.add_partition("ods_user", "2025-01-08", f"{scratch}/{name}")
+        assert [(r.user_name, r.dt) for r in wh.table("ods_user").collect()] == [(name, "2025-01-08")]
+    assert spark.read.orc(f"{scratch}/first").count() == 1
