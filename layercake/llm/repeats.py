@@ -10,7 +10,9 @@ that occur once are dropped. Of equal contexts the first stays, and the others
 are repeats as a whole. The remaining contexts of an anchor differ: they go to
 one shard, whose suffix array and common prefixes tell which of their spans are
 equal. An anchor with more contexts than a shard holds gets several shards, which
-are merged by binary search.
+are merged by binary search. One with more contexts than a task can hold is divided
+first: its spans with few bytes before the anchor all hold the bytes right behind it,
+the others those right before it, so equal spans still meet under these longer anchors.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ ANCHOR = 32
 #: ``MOST_SHARDS`` times that size is split.
 SHARD_BYTES = 1 << 19
 MOST_SHARDS = 16
+#: Contexts of one anchor that a task holds at a time, at some 2.5 KB each.
+MOST_CONTEXTS = 1 << 16
 #: A place in the corpus is the document's rank in its task and the byte, in one number.
 PLACE_BITS = 34
 #: Stands for a null id.
@@ -64,9 +68,12 @@ def anchors(text: bytes, span: int = SPAN) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contexts(docs: DataFrame, span: int) -> DataFrame:
-    """``anchor``, ``context`` (hashes), ``doc``, ``twin``, ``start`` and ``size`` of every anchor's context."""
+    """``anchor``, ``context`` (hashes), ``doc``, ``twin``, ``start``, ``size`` and ``lead`` of every anchor's context.
+
+    ``lead`` is the number of its bytes before the anchor.
+    """
     schema = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("doc", pa.int64()), ("twin", pa.int64()),
-                        ("start", pa.int64()), ("size", pa.int32())])
+                        ("start", pa.int64()), ("size", pa.int32()), ("lead", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,26 +89,31 @@ def _contexts(docs: DataFrame, span: int) -> DataFrame:
                                           np.uint64, len(starts))
                     n = len(starts)
                     found.append((hashes, digests.view(np.int64), np.full(n, doc), np.full(n, twin), starts,
-                                  (ends - starts).astype(np.int32)))
+                                  (ends - starts).astype(np.int32), (places - starts).astype(np.int32)))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=schema)
     return docs.select("doc", "twin", "text").mapInArrow(
-        run, "anchor long, context long, doc long, twin long, start long, size int")
+        run, "anchor long, context long, doc long, twin long, start long, size int, lead int")
 
 
 def _sort_out(contexts: DataFrame) -> DataFrame:
     """The contexts that can hold repeats: later copies, and first ones whose anchor has others.
 
-    Copies lose their ``anchor``. Running windows pass over an anchor's rows in a
-    stream, so a frequent anchor needs no more memory than a rare one.
+    Copies lose their ``anchor``. A text that repeats an anchor can have the same
+    context for several of them; it counts once, for the first. Running windows pass
+    over an anchor's rows in a stream, so a frequent anchor needs no more memory than
+    a rare one.
     """
-    rows = Window.partitionBy("anchor").orderBy("context", "doc", "twin", "start")
+    rows = Window.partitionBy("anchor").orderBy("context", "doc", "twin", "start", "lead")
     upto = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place = F.struct("doc", "twin", "start", "size")
+    place = F.struct(*(c for c in contexts.columns if c not in ("anchor", "context")))
+    itself = F.lit(True)
+    for c in ("doc", "twin", "start"):
+        itself &= F.lag(c).over(rows) == F.col(c)
     other = F.col("fresh") & (F.col("nth") == 2)
     kept = (contexts.withColumn("fresh", ~F.lag("context").over(rows).eqNullSafe(F.col("context")))
             .withColumn("nth", F.count_if("fresh").over(upto)).withColumn("first", F.first(place).over(upto))
-            .where("not fresh or nth > 1")
+            .withColumn("itself", itself).where("nth > 1 and fresh or not fresh and not itself")
             .select(F.when(F.col("fresh"), F.col("anchor")).alias("anchor"),
                     F.explode(F.when(other, F.array(place, "first")).otherwise(F.array(place))).alias("at")))
     return kept.select("anchor", "at.*")
@@ -148,14 +160,61 @@ def _shared_spans(pieces: DataFrame, span: int, shard_bytes: int) -> DataFrame:
 
 
 def _cut_pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the wanted contexts: ``anchor``, ``doc``, ``twin``, ``start``, ``piece``."""
-    by_doc = wanted.groupBy("doc", "twin").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("at"))
+    """The bytes of the wanted contexts: ``anchor``, ``doc``, ``twin``, ``start``, ``lead``, ``piece``."""
+    by_doc = wanted.groupBy("doc", "twin").agg(F.collect_list(F.struct("anchor", "start", "size", "lead")).alias("at"))
     return (docs.select("doc", "twin", "text").join(by_doc, ["doc", "twin"])
             .select("doc", "twin", "text", F.explode("at").alias("at"))
-            .select("at.anchor", "doc", "twin", "at.start", F.expr("substring(text, int(at.start) + 1, at.size)").alias("piece")))
+            .select("at.anchor", "doc", "twin", "at.start", "at.lead",
+                    F.expr("substring(text, int(at.start) + 1, at.size)").alias("piece")))
+
 
+def _halves(pieces: DataFrame, span: int) -> DataFrame:
+    """Contexts of longer anchors, two for each piece, as ``_contexts`` gives them.
 
-def repeated_spans(docs: DataFrame, span: int = SPAN, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    The spans of a piece have ``low`` to ``high`` bytes before the anchor. Each half
+    of that range is a context of its own, and the bytes that all its spans share
+    are its anchor.
+    """
+    middle = F.expr("(low + high) div 2").cast("int")
+    ranges = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
+    return (pieces.withColumn("range", F.explode(ranges))
+            .withColumn("most", F.least("range.high", "lead"))
+            .withColumn("least", F.greatest(F.col("range.low"), F.col("lead") + span - F.octet_length("piece")))
+            .where("least <= most")
+            .withColumn("shared", F.expr(f"substring(piece, lead - range.low + 1, {span} - range.high + range.low)"))
+            .withColumn("piece", F.expr(f"substring(piece, lead - most + 1, {span} + most - least)"))
+            .select(F.xxhash64("anchor", "range.low", "shared").alias("anchor"), F.xxhash64("piece").alias("context"),
+                    "doc", "twin", (F.col("start") + F.col("lead") - F.col("most")).alias("start"),
+                    F.octet_length("piece").alias("size"), F.col("most").alias("lead"), "piece", "range.low", "range.high"))
+
+
+def _divided(texts: DataFrame, found: DataFrame, span: int, most_contexts: int) -> tuple[DataFrame, DataFrame]:
+    """Pieces with at most ``most_contexts`` to an anchor, and the copies found on the way.
+
+    Ranges halve until they hold a single span, whose equals are all copies.
+    """
+    def crowded(rows: DataFrame) -> DataFrame:
+        return stage(rows.where("anchor is not null").groupBy("anchor").agg(F.count("*").alias("n"))
+                     .where(F.col("n") > most_contexts).select("anchor"), "crowded-anchors")
+    columns = ["anchor", "doc", "twin", "start", "piece"]
+    copies = found.where("anchor is null").select("doc", "twin", "start", "size")
+    wanted, many = found.where("anchor is not null"), crowded(found)
+    if many.isEmpty():
+        return _cut_pieces(texts, wanted).select(columns), copies
+    pieces = _cut_pieces(texts, wanted.join(many, "anchor", "left_anti")).select(columns)
+    rest = (_cut_pieces(texts, wanted.join(many, "anchor", "left_semi"))
+            .withColumns({"low": F.lit(0), "high": F.lit(span - ANCHOR)}))
+    while not many.isEmpty():
+        found = stage(_sort_out(_halves(rest, span)), "divided-contexts")
+        copies = copies.unionByName(found.where("anchor is null").select("doc", "twin", "start", "size"))
+        wanted, many = found.where("anchor is not null"), crowded(found)
+        pieces = pieces.unionByName(wanted.join(many, "anchor", "left_anti").select(columns))
+        rest = wanted.join(many, "anchor", "left_semi")
+    return pieces, copies
+
+
+def repeated_spans(docs: DataFrame, span: int = SPAN, shard_bytes: int = SHARD_BYTES,
+                   most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """``doc_id``, ``text`` (as UTF-8 bytes) and ``spans`` (``start``, ``end``) of every row.
 
     ``spans`` are the bytes to remove, overlapping ones not yet joined. A null text
@@ -170,8 +229,8 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, shard_bytes: int = SHARD_B
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("doc"),
                         twin.alias("twin"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     found = stage(_sort_out(_contexts(texts, span)), "contexts")
-    pieces = _cut_pieces(texts, found.where("anchor is not null"))
-    spans = found.where("anchor is null").select("doc", "twin", "start", (F.col("start") + F.col("size")).alias("end"))
+    pieces, copies = _divided(texts, found, span, most_contexts)
+    spans = copies.select("doc", "twin", "start", (F.col("start") + F.col("size")).alias("end"))
     spans = (spans.unionByName(_shared_spans(pieces, span, shard_bytes)).groupBy("doc", "twin")
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     return texts.join(spans, ["doc", "twin"], "left").select("doc_id", "text", "spans")
@@ -188,7 +247,8 @@ def _joined(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(docs: DataFrame, span: int = SPAN, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, span: int = SPAN, shard_bytes: int = SHARD_BYTES,
+                    most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes that stay) of every row.
 
     Cuts may fall inside a character. See ``repeated_spans`` for odd rows.
@@ -207,7 +267,7 @@ def without_repeats(docs: DataFrame, span: int = SPAN, shard_bytes: int = SHARD_
                                        zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
     kind = dict(docs.dtypes)["doc_id"]
-    return repeated_spans(docs, span, shard_bytes).mapInArrow(
+    return repeated_spans(docs, span, shard_bytes, most_contexts).mapInArrow(
         run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from layercake.llm import decontamination, mixing, repeats, simhash, suffixes, token_files
-from tests.llm.rows import SCHEMA, corpus, odd_texts
+from tests.llm.rows import SCHEMA, corpus, odd_texts, prose
 
 
 def brute_repeats(texts, span):
@@ -37,6 +38,26 @@ def test_repeated_passages(spark, span, shard_bytes):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == brute_repeats(texts, span)
 
 
+@pytest.mark.parametrize("span", [100, 40])
+def test_passage_with_many_surroundings(spark, span):
+    """A passage whose surroundings all differ is divided until no anchor has more contexts than allowed."""
+    rng = random.Random(3)
+    shared = prose(rng, 40)
+    texts = odd_texts() + [prose(rng, rng.randint(0, 9)) + shared[i % 7:] + prose(rng, rng.randint(0, 9)) for i in range(60)]
+    docs = corpus(spark, texts)
+    got = repeats.without_repeats(docs, span, most_contexts=4).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == brute_repeats(texts, span)
+    rows = docs.selectExpr("doc_id as doc", "0L as twin", "cast(coalesce(text, '') as binary) as text")
+    pieces, _ = repeats._divided(rows, repeats._sort_out(repeats._contexts(rows, span)), span, 4)
+    assert max(r["count"] for r in pieces.groupBy("anchor").count().collect()) <= 4
+
+
+def test_text_that_repeats_itself_keeps_its_first_words(spark):
+    texts = ["oak " * 30, "fern " * 25 + "ash"]
+    got = repeats.without_repeats(corpus(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == brute_repeats(texts, 100)
+
+
 def test_repeated_ids_and_null_ids_do_not_fail(spark):
     text = "a passage that is long enough to be found again " * 4
     docs = spark.createDataFrame([(1, text), (1, text + "x"), (None, text), (1, text)], "doc_id int, text string")
