@@ -1,11 +1,13 @@
 """Benchmark decontamination: passages of test items inside training documents.
 
 The training text is stored once as a positional inverted index: a posting is a
-document row, a word position and a term that occurs in the benchmark. For each
-window of 13 test words the rarest term, by its number of postings, proposes
-where the window could lie; the offset-adjusted postings of the item's other
-terms then confirm it word by word. Aligned windows with every word in place are
-exact phrases, those that lack up to ``gaps`` words are proximity matches.
+document row, a word position and a term that occurs in the benchmark. Seeds, a few
+test words in a row, propose where an item could lie; the offset-adjusted postings
+of its terms then confirm it word by word. Aligned windows of 13 words with every
+word in place are exact phrases, those that lack up to ``gaps`` words are proximity
+matches. A window has room for ``gaps + 1`` seeds side by side, so whichever words
+it lacks, one seed is whole. Items shorter than a window must be there in full, and
+their rarest term proposes the place.
 
 Everything runs on DataFrame functions. The benchmark's terms are broadcast only
 up to ``MAX_BROADCAST_TERMS``; beyond it Spark chooses the join.
@@ -41,17 +43,30 @@ def _small(terms: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(terms) if rows <= MAX_BROADCAST_TERMS else terms
 
 
-def item_words(items: DataFrame) -> DataFrame:
-    """``item`` (a key per row), ``item_id``, ``at`` and ``word`` of every test word."""
+def _runs(words: str, length: int) -> Column:
+    """For each word of an array column, the ``length`` words from it on; nulls follow the last."""
+    return F.arrays_zip(*(F.slice(words, i + 1, F.size(words)) for i in range(length)))
+
+
+def item_words(items: DataFrame, window_words: int, seed_words: int) -> DataFrame:
+    """``item`` (a key per row), ``item_id``, ``item_words``, ``at``, ``word`` and ``seed`` of every test word.
+
+    ``seed`` is a hash of the ``seed_words`` words from this one on, null in items
+    shorter than a window and where fewer words follow.
+    """
     keyed = items.select(F.monotonically_increasing_id().alias("item"), "item_id",
                          F.array_remove(split_words(F.col("text")), "").alias("words"))
-    return stage(keyed.select("item", "item_id", F.size("words").alias("item_words"),
-                              F.posexplode("words").alias("at", "word")), "item-words")
+    placed = keyed.select("item", "item_id", F.size("words").alias("item_words"),
+                          F.posexplode(_runs("words", seed_words)).alias("at", "run"))
+    whole = (F.col("item_words") >= window_words) & (F.col("at") <= F.col("item_words") - seed_words)
+    return stage(placed.select("item", "item_id", "item_words", "at", F.col("run")["0"].alias("word"),
+                               F.when(whole, F.xxhash64("run")).alias("seed")), "item-words")
 
 
-def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def positional_index(docs: DataFrame, terms: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     """Postings ``doc`` (a key per row), ``pos``, ``term`` of the documents, as a stored table.
 
+    ``seed`` is set where one of ``seeds`` (``run`` and ``seed``, both its hash) starts.
     Each document also has one row with its ``doc_id`` and ``n_words``, that of
     its last position, whose ``term`` may be null.
     """
@@ -61,10 +76,11 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
         (F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("int")
     placed = split.select("doc", "doc_id", F.size("words").alias("size"),
                           (F.size("words") - n_empty).alias("n_words"),
-                          F.posexplode("words").alias("pos", "word"))
+                          F.posexplode(_runs("words", seed_words)).alias("pos", "run"))
+    placed = placed.withColumn("word", F.col("run")["0"]).withColumn("run", F.xxhash64("run"))
     last = F.col("pos") == F.col("size") - 1
-    return stage(placed.join(terms, "word", "left").where(F.col("term").isNotNull() | last)
-                 .select("doc", "pos", "term", last.alias("last"),
+    return stage(placed.join(terms, "word", "left").where(F.col("term").isNotNull() | last).join(seeds, "run", "left")
+                 .select("doc", "pos", "term", "seed", last.alias("last"),
                          F.when(last, F.col("doc_id")).alias("doc_id"),
                          F.when(last, F.col("n_words")).alias("n_words")), "postings")
 
@@ -72,18 +88,16 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def find_items(postings: DataFrame, words: DataFrame, n_terms: int, window_words: int = WINDOW_WORDS,
                gaps: int = GAPS) -> DataFrame:
     """``doc``, ``item``, ``pos``, ``exact`` of every document word inside a found window."""
+    short = words.where(F.col("item_words") < window_words)
     counts = postings.where("term is not null").groupBy("term").agg(F.count("*").alias("n_postings"))
-    ranked = words.join(counts, "term", "left").fillna(0, ["n_postings"])
-    ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window_words - 1)
-    present = F.col("n_postings") > 0
-    anchors = (ranked
-               .withColumn("rarest", F.min(F.when(present, F.struct("n_postings", "at", "term"))).over(ahead))
-               .withColumn("absent", F.count_if(~present).over(ahead))
-               .where(F.col("at") <= F.greatest(F.col("item_words") - window_words, F.lit(0)))
-               .where(F.col("rarest").isNotNull() & (F.col("absent") <= gaps))
-               .select("item", "rarest.at", "rarest.term").distinct())
-    aligned = (postings.where("term is not null").join(_small(anchors, n_terms), "term")
-               .select("doc", "item", (F.col("pos") - F.col("at")).alias("shift")).distinct())
+    rarest = (short.join(counts, "term", "left").fillna(0, ["n_postings"])
+              .groupBy("item").agg(F.min(F.struct("n_postings", "at", "term")).alias("rare"))
+              .where("rare.n_postings > 0").select("item", "rare.at", "rare.term"))
+    seeds = words.where("seed is not null").select("item", "at", "seed")
+    shift = (F.col("pos") - F.col("at")).alias("shift")
+    aligned = (postings.where("seed is not null").join(_small(seeds, n_terms), "seed").select("doc", "item", shift)
+               .unionByName(postings.where("term is not null").join(_small(rarest, n_terms), "term")
+                            .select("doc", "item", shift)).distinct())
     expected = aligned.join(_small(words.select("item", "at", "term", "item_words"), n_terms), "item").select(
         "doc", "item", "shift", "at", "term", "item_words", (F.col("shift") + F.col("at")).alias("pos"))
     found = expected.join(postings.select("doc", "pos", "term"), ["doc", "pos", "term"])
@@ -113,12 +127,14 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW
     match nothing, a null item id counts as an empty string, and repeated
     documents are judged one by one. Other columns are not read.
     """
-    words = item_words(items)
+    seed_words = max(window_words // (gaps + 1), 1)
+    words = item_words(items, window_words, seed_words)
     terms = words.select("word").distinct()
     numbered = stage(terms.select("word", F.monotonically_increasing_id().alias("term")), "terms")
     n_terms = words.count()
-    postings = positional_index(docs, _small(numbered, n_terms))
-    coded = words.join(numbered, "word").select("item", "item_id", "item_words", "at", "term")
+    seeds = words.where("seed is not null").select(F.col("seed").alias("run"), "seed").distinct()
+    postings = positional_index(docs, _small(numbered, n_terms), _small(seeds, n_terms), seed_words)
+    coded = words.join(numbered, "word").select("item", "item_id", "item_words", "at", "term", "seed")
     found = find_items(postings, coded, n_terms, window_words, gaps)
     ids = _small(words.select("item", F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"))
                  .distinct(), n_terms)

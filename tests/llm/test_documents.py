@@ -145,6 +145,16 @@ def test_changed_word_is_a_proximity_match(spark):
     assert (row.n_hit, row.n_near, row.contaminated) == (0, 12, False)
 
 
+@pytest.mark.parametrize("changed", [(6,), (0, 6), (6, 12)])
+def test_changed_words_may_be_the_rarest(spark, changed):
+    """The changed words occur in another document, but less often than the item's others."""
+    words = [f"w{i}" for i in range(13)]
+    text = " ".join("other" if i in changed else w for i, w in enumerate(words))
+    docs = corpus(spark, [text, text, " ".join(words[i] for i in changed)])
+    rows = decontamination.benchmark_hits(docs, spark.createDataFrame([(1, " ".join(words))], "item_id int, text string"))
+    assert [(r.n_hit, r.n_near) for r in rows.orderBy("doc_id").collect()] == [(0, 13 - len(changed))] * 2 + [(0, 0)]
+
+
 def test_mix_meets_its_targets(spark):
     docs = corpus(spark, odd_texts())
     rows = mixing.mix_sizes(docs, block_words=16, shard_slots=8).collect()
