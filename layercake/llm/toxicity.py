@@ -2,7 +2,8 @@
 
 Terms are word beginnings, learned from labelled documents, that occur almost
 only in toxic ones; endings may vary. They form a trie that is intersected with
-a Levenshtein automaton of one edit, so that misspelled terms are caught too.
+a Levenshtein automaton of one edit, so that misspelled terms are caught too, also
+those with a digit or sign for a letter.
 The words around a match tell quotation ("he called her an ...") from abuse. How
 far each term, spelling and context can be trusted is counted on the labelled
 documents, and a document's score combines the trust in all its matches.
@@ -41,6 +42,8 @@ REMEMBERED_WORDS = 150_000
 THRESHOLD = 0.5
 
 WORD = re.compile(r"[^\W\d_]+")
+#: A word, and what follows it if only a digit or sign parts it from more letters, as in "tr@sh".
+WORD_AND_REST = re.compile(r"([^\W\d_]+)(?=((?:[^\w\s]|[\d_])[^\W\d_]+)?)")
 QUOTE_MARKS = "\"“”„«»"
 REPORTING = re.compile(r"\b(?:said|says|called|calls|wrote|quoted|quote|the word|the term|insult|slur)\b", re.I)
 
@@ -125,14 +128,14 @@ class Matcher:
 
     def __init__(self, terms: Iterable[str]) -> None:
         self.trie = FuzzyTrie(terms)
-        self.harmless: set[str] = set()
+        self.harmless: set[tuple[str, str]] = set()
 
     def signals(self, text: str) -> set[tuple[str, int, bool]]:
         """Each term in the text with its edits and whether it is quoted; abuse outweighs quotation."""
         lowered = text.lower()
         hits = {}
-        for word in set(WORD.findall(lowered)) - self.harmless:
-            if match := self.trie.match(word):
+        for word in set(WORD_AND_REST.findall(lowered)) - self.harmless:
+            if match := self.trie.match(word[0]) or (word[1] and self.trie.match("".join(word))):
                 hits[word] = match
             else:
                 self.harmless.add(word)
@@ -141,8 +144,8 @@ class Matcher:
         if not hits:
             return set()
         best: dict[str, tuple[bool, int]] = {}
-        for found in WORD.finditer(lowered):
-            if match := hits.get(found.group()):
+        for found in WORD_AND_REST.finditer(lowered):
+            if match := hits.get(found.groups("")):
                 term, edits = match
                 sign = (is_quoted(lowered, *found.span()), edits)
                 best[term] = min(best.get(term, sign), sign)

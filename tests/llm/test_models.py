@@ -49,6 +49,15 @@ def test_misspelled_terms_are_matched_within_one_edit():
     assert trie.match("snur") is None and trie.match("blrgan") is None
 
 
+def test_terms_with_a_digit_or_sign_for_a_letter_are_matched():
+    """The term and its spellings are made up."""
+    matcher = toxicity.Matcher(["blorgon"])
+    for word in ("bl0rgon", "blorg@n", "BL*RGONS", "b_orgon", "so/blor9on", "bl-orgon", "blorgo1", "1lorgon"):
+        assert matcher.signals(f"you {word}, you") == {("blorgon", 1, False)}, word
+    assert matcher.signals("blorgon-like") == {("blorgon", 0, False)}
+    assert matcher.signals("bl0rg0n bl orgon bl. Orgon") == set()
+
+
 def test_quotation_is_told_from_abuse():
     matcher = toxicity.Matcher(["blorgon"])
     assert matcher.signals('He said "you blorgon" to me') == {("blorgon", 0, True)}
