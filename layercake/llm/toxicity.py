@@ -26,9 +26,8 @@ from xxhash import xxh64_intdigest
 from layercake.llm.labels import is_held_out, training_texts
 from layercake.llm.tables import read_table, stage
 
-#: Most labelled documents to learn from, and most terms to keep.
+#: Most labelled documents to learn from; they also bound the number of terms.
 TRAINING_ROWS = 20_000
-MOST_TERMS = 2_000
 STEM_LENGTHS = range(4, 13)
 MIN_DOCUMENTS = 3
 MIN_PURITY = 0.6
@@ -247,9 +246,8 @@ def learn(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     # How unlikely the counts are by chance, against the number of word beginnings tried.
     surprise = F.col("toxic") * F.log(purity / share) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log((1 - purity) / (1 - share))).otherwise(0)
-    best = (counts.where((purity >= MIN_PURITY) & (surprise >= math.log(CERTAINTY * max(counts.count(), 1))))
-            .orderBy(F.desc("toxic"), "clean", "stem").limit(MOST_TERMS * len(STEM_LENGTHS)))
-    model = ToxicityModel(choose_terms((r.stem, r.toxic, r.clean) for r in best.collect())[:MOST_TERMS])
+    best = counts.where((purity >= MIN_PURITY) & (surprise >= math.log(CERTAINTY * max(counts.count(), 1))))
+    model = ToxicityModel(choose_terms((r.stem, r.toxic, r.clean) for r in best.collect()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(model.terms)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -58,6 +59,15 @@ def test_terms_with_a_digit_or_sign_for_a_letter_are_matched():
     assert matcher.signals("bl0rg0n bl orgon bl. Orgon") == set()
 
 
+def test_all_sure_terms_are_kept(spark):
+    """Made-up documents: the toxic ones hold the same 2,401 invented terms, one of them Cyrillic."""
+    rng = random.Random(7)
+    terms = ["".join(letters) for letters in product("bcdfghj", repeat=4)][1:] + ["\u044f" * 4]
+    texts = [" ".join(rng.sample(terms, len(terms))) if i % 4 == 0 else prose(rng, 60) for i in range(120)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(120)], LABELS)
+    assert toxicity.learn(corpus(spark, texts), labels).terms == sorted(terms)
+
+
 def test_quotation_is_told_from_abuse():
     matcher = toxicity.Matcher(["blorgon"])
     assert matcher.signals('He said "you blorgon" to me') == {("blorgon", 0, True)}
