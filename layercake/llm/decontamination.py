@@ -158,6 +158,12 @@ def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that are not contaminated by the benchmark's items."""
-    bad = benchmark_hits(docs, items).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti")
+    """The documents that are not contaminated by the benchmark's items.
+
+    The verdict depends on the text alone, so id and text, as a hash, tell which rows
+    it is about; ids may be null or repeated.
+    """
+    row = F.struct("doc_id", F.xxhash64("text"))
+    bad = benchmark_hits(docs.select(row.alias("doc_id"), "text"), items).where("contaminated")
+    bad = bad.select(F.col("doc_id").alias("bad")).distinct()
+    return docs.join(bad, row == F.col("bad"), "left_anti")

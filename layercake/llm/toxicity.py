@@ -301,6 +301,12 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose text is not judged toxic."""
-    toxic = toxicity_scores(docs, learn(docs, labels)).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    """The documents whose text is not judged toxic, whatever their ids."""
+    model, text = learn(docs, labels), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(model.terms)
+        for batch in batches:
+            clean = [model.score(matcher.signals(t.as_py() or "")) < THRESHOLD for t in batch.column(text)]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+    return docs.mapInArrow(run, docs.schema)

@@ -155,6 +155,14 @@ def test_changed_words_may_be_the_rarest(spark, changed):
     assert [(r.n_hit, r.n_near) for r in rows.orderBy("doc_id").collect()] == [(0, 13 - len(changed))] * 2 + [(0, 0)]
 
 
+def test_contaminated_rows_are_dropped_whatever_their_ids(spark):
+    item = " ".join(f"w{i}" for i in range(13))
+    docs = spark.createDataFrame([(None, item), (None, "fine"), (1, item), (1, "good"), (2, None)], "doc_id int, text string")
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(None, "fine"), (1, "good"), (2, None)}
+
+
 def test_mix_meets_its_targets(spark):
     docs = corpus(spark, odd_texts())
     rows = mixing.mix_sizes(docs, block_words=16, shard_slots=8).collect()

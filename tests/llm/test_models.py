@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from layercake.llm import chat, quality, toxicity, urls, vector_search
 from tests.llm.rows import corpus, odd_texts, prose
@@ -68,6 +69,15 @@ def test_all_sure_terms_are_kept(spark):
     assert toxicity.learn(corpus(spark, texts), labels).terms == sorted(terms)
 
 
+def test_toxic_rows_are_dropped_whatever_their_ids(spark, labelled):
+    """The insult is made up."""
+    docs, labels = labelled
+    more = corpus(spark, ["you blorgon", "a fine day"]).withColumn("doc_id", F.lit(None).cast("long"))
+    kept = toxicity.drop_toxic(docs.unionByName(more), labels)
+    assert kept.columns == docs.columns
+    assert [r.text for r in kept.where("doc_id is null").collect()] == ["a fine day"]
+
+
 def test_quotation_is_told_from_abuse():
     matcher = toxicity.Matcher(["blorgon"])
     assert matcher.signals('He said "you blorgon" to me') == {("blorgon", 0, True)}
