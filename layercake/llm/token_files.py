@@ -230,7 +230,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
     sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS)
     samples, taken = [], 0
     for row in sample.select("text").mapInArrow(encode, "ids binary").toLocalIterator():
-        if (taken := taken + len(row.ids)) <= SAMPLE_BYTES:
+        if taken + len(row.ids) <= SAMPLE_BYTES:
+            taken += len(row.ids)
             samples.append(bytes(row.ids))
     dictionary = train_dictionary(samples)
     fs, base = _open_folder(folder)

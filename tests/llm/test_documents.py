@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -204,6 +205,15 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(ids)
 
 
+def test_a_long_document_leaves_room_for_other_samples(spark, tmp_path, monkeypatch):
+    first, seen = spark.range(9).orderBy(F.xxhash64("id")).first().id, []
+    monkeypatch.setattr(token_files, "SAMPLE_BYTES", 1000)
+    monkeypatch.setattr(token_files, "train_dictionary", lambda samples: seen.extend(samples) or b"")
+    docs = corpus(spark, ["oak " * 900 if i == first else "ash" for i in range(9)])
+    token_files.write_token_files(docs, token_files.default_tokenizer(), str(tmp_path / "tokens"))
+    assert len(seen) == 8
+
+
 def test_one_document_is_read_by_its_index(tmp_path):
     fs, base = token_files._open_folder(str(tmp_path))
     writer = token_files.TokenFileWriter(fs, f"{base}/a.tokens", b"")
