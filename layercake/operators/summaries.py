@@ -188,13 +188,18 @@ def _kpi_row(per_day: DataFrame) -> DataFrame:
                           "pay_amount", *ratios).select(*KPI_COLUMNS)
 
 
-def daily_kpi(summary: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def daily_kpi(summary: DataFrame, days: DataFrame | None = None, new_buyers: DataFrame | None = None) -> DataFrame:
     """One KPI row per day from a per-user daily summary.
 
     With ``days`` (a frame of ``dt``) every listed day gets a row, days
-    without summary rows included: 0 users and NULL measures.
+    without summary rows included: 0 users and NULL measures. ``new_buyers``
+    gives the new users per day (``dt``, ``new_user_cnt``) where the summary's own
+    first dates cover single days only.
     """
     per_day = summary.groupBy("dt").agg(*_kpi_aggregates())
+    if new_buyers is not None:
+        per_day = per_day.drop("new_user_cnt").join(new_buyers, "dt", "left").withColumn(
+            "new_user_cnt", F.coalesce("new_user_cnt", F.lit(0)))
     if days is not None:
         per_day = days.select("dt").distinct().join(per_day, "dt", "left").withColumns({
             "dau": F.coalesce(F.col("dau"), F.lit(0)).cast("bigint"),

@@ -7,9 +7,9 @@
    date order (a replayed extract changes nothing). A rerun of a date before
    the latest loaded day leaves every dimension alone;
 2. the order fact and the quarantine of the date, keys resolved to the
-   versions valid on the date;
-3. both daily summaries, and the KPI row, whose new buyers are judged on the
-   stored summaries of earlier dates plus the day itself;
+   versions valid on the date, and the lifecycle of every order delivered;
+3. both daily summaries, and every user's first and last order in the stored
+   state, which tells the new buyers of the KPI row without reading earlier days;
 4. the quality report of the date.
 
 Only the date's partitions are overwritten, so a rerun gives identical
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from layercake.functions.dates import require_date
 from layercake.functions.times import parse_timestamp
+from layercake.operators import analysis, buyers
 from layercake.operators import categories as cats
 from layercake.operators import dimensions as dims
 from layercake.operators import facts
@@ -112,9 +113,89 @@ def prior_history(wh: Warehouse, before: str) -> DataFrame:
     return from_summaries.unionByName(from_raw)
 
 
-def _with_user_ids(wh: Warehouse, fact: DataFrame) -> DataFrame:
-    users = wh.table("dwd_dim_user").select("user_sk", "user_id")
-    return fact.join(users, "user_sk", "left")
+def _shares(wh: Warehouse, days: set[str]) -> DataFrame:
+    """Every user's share of the given load days, from summaries where a day has one, else from raw orders."""
+    users = wh.table("dwd_dim_user")
+    summarised = days & set(wh.partitions("dws_user_daily_summary"))
+    shares = buyers.day_shares(wh.table("dws_user_daily_summary").where(F.col("dt").isin(*summarised)), users)
+    unread = days - summarised
+    if unread:
+        orders = wh.table("ods_order").where(F.col("dt").isin(*unread))
+        lines = facts.fact_lines(facts.resolve_orders(orders, users, wh.table("dwd_dim_product")))
+        shares = shares.unionByName(buyers.day_shares(sums.user_daily_summary(lines), users))
+    return shares
+
+
+def _loaded_days(wh: Warehouse) -> set[str]:
+    return {*wh.partitions("ods_order"), *wh.partitions("dws_user_daily_summary")}
+
+
+def _count_days(wh: Warehouse, days: set[str]) -> None:
+    wh.replace_table(wh.spark.createDataFrame([(d,) for d in sorted(days)], "dt string"), "dws_user_state_day")
+
+
+def count_first_orders(wh: Warehouse, summary: DataFrame, days: set[str]) -> None:
+    """Bring the first-order state up to date with the new ``summary`` of ``days``, before it is stored.
+
+    New days are folded in, along with earlier raw days not counted yet. When days are
+    run again, their old shares are taken out and the new ones put in: users whose
+    share changed are counted afresh from their own days, and all others stay. Days are
+    marked first, so a run stopped in between is put right by the next.
+    """
+    counted = {r.dt for r in wh.table("dws_user_state_day").collect()}  # one short row per day
+    state, users = wh.table("dws_user_order_state"), wh.table("dwd_dim_user")
+    shares = buyers.day_shares(summary, users)
+    uncounted = {d for d in _loaded_days(wh) - counted - days if d < max(days)}
+    if not days <= counted:
+        _count_days(wh, counted | days)
+    if min(days) > max(counted, default=""):
+        new = shares.unionByName(_shares(wh, uncounted)) if uncounted else shares
+        wh.replace_table(buyers.first_orders(new, state if counted else None), "dws_user_order_state")
+    elif uncounted:
+        everything = shares.unionByName(_shares(wh, (counted | uncounted) - days))
+        wh.replace_table(buyers.first_orders(everything), "dws_user_order_state")
+    else:
+        stored = buyers.day_shares(wh.table("dws_user_daily_summary").where(F.col("dt").isin(*days)), users)
+        touched = reliable_checkpoint(buyers.changed_users(stored, shares))
+        if touched.isEmpty():
+            return
+        theirs = shares.unionByName(_shares(wh, counted - days)).join(touched, "user_id", "left_semi")
+        wh.replace_table(buyers.first_orders(theirs).unionByName(state.join(touched, "user_id", "left_anti")),
+                         "dws_user_order_state")
+    if uncounted:
+        _count_days(wh, counted | uncounted | days)
+
+
+def refresh_lifecycles(wh: Warehouse, days: set[str], before: DataFrame | None = None) -> None:
+    """Bring the order lifecycles up to date with the stored facts of ``days``.
+
+    New days are merged into what is stored. For days that held other rows before,
+    ``before`` has the ``order_id`` of these; they and the days' present orders are
+    followed anew through all their deliveries.
+    """
+    fact, stored = wh.table("dwd_fact_order"), wh.table("dwd_order_lifecycle")
+    lines = fact.where(F.col("dt").isin(*days))
+    if before is None:
+        wh.replace_table(analysis.order_lifecycle(lines, stored), "dwd_order_lifecycle")
+        return
+    touched = before.select("order_id").unionByName(lines.select("order_id")).distinct()
+    wh.replace_table(analysis.order_lifecycle(fact.join(touched, "order_id", "left_semi")).unionByName(
+        stored.join(touched, "order_id", "left_anti")), "dwd_order_lifecycle")
+
+
+def stale_new_buyers(wh: Warehouse) -> list[str]:
+    """Days whose stored KPI row no longer agrees with the first-order state (one short row per day)."""
+    counts = buyers.new_buyers(wh.table("dws_user_order_state")).withColumnRenamed("new_user_cnt", "counted")
+    stale = wh.table("ads_daily_kpi").join(counts, "dt", "left").where(
+        F.col("new_user_cnt") != F.coalesce("counted", F.lit(0)))
+    return [r.dt for r in stale.select("dt").collect()]
+
+
+def kpi_rows(wh: Warehouse, days: list[str]) -> DataFrame:
+    """The KPI rows of ``days``, from the stored summaries and the first-order state."""
+    new = buyers.new_buyers(wh.table("dws_user_order_state").where(F.col("new_buyer_dt").isin(*days)))
+    return sums.daily_kpi(wh.table("dws_user_daily_summary").where(F.col("dt").isin(*days)),
+                          wh.spark.createDataFrame([(d,) for d in days], "dt string"), new)
 
 
 def known_on(dim: DataFrame, dt: str) -> DataFrame:
@@ -139,17 +220,22 @@ def run_day(wh: Warehouse, dt: str | None = None) -> DataFrame:
 
     user_dim, product_dim = wh.table("dwd_dim_user"), wh.table("dwd_dim_product")
     resolved = facts.resolve_orders(wh.table("ods_order", dt), user_dim, product_dim)
+    again = dt in wh.partitions("dwd_fact_order")
+    before = reliable_checkpoint(wh.table("dwd_fact_order", dt).select("order_id")) if again else None
     wh.overwrite_partition(facts.fact_rows(resolved), "dwd_fact_order", dt, clustered=True)
     wh.overwrite_partition(facts.rejected_orders(resolved), "dwd_rejected_order", dt)
+    refresh_lifecycles(wh, {dt}, before)
 
     fact = wh.table("dwd_fact_order", dt)
     summary = sums.user_daily_summary(fact)
     sales = sums.product_daily_sales(fact)
+    count_first_orders(wh, summary, {dt})
     wh.overwrite_partition(summary, "dws_user_daily_summary", dt)
     wh.overwrite_partition(sales, "dws_product_daily_sales", dt)
 
-    history = sums.user_order_history(_with_user_ids(wh, fact), prior=prior_history(wh, dt))
-    wh.overwrite_partition(sums.kpi_for_day(history, dt), "ads_daily_kpi", dt)
+    wh.overwrite_partition(kpi_rows(wh, [dt]), "ads_daily_kpi", dt)
+    if latest is not None and dt < latest and (stale := stale_new_buyers(wh)):
+        wh.overwrite_partitions(kpi_rows(wh, stale), "ads_daily_kpi")
 
     gap = q.layer_gap(fact, wh.table("dws_user_daily_summary", dt),
                       wh.table("dws_product_daily_sales", dt), wh.table("ads_daily_kpi", dt))
@@ -163,11 +249,10 @@ def run_day(wh: Warehouse, dt: str | None = None) -> DataFrame:
 
 def _clear_missing(wh: Warehouse, table: str, days: list[str], present: set[str]) -> None:
     """Empty the partitions of ``days`` that the new data does not cover."""
-    empty = wh.spark.createDataFrame([], wh.table(table).schema)
     stored = set(wh.partitions(table))
     for day in days:
         if day not in present and day in stored:
-            wh.overwrite_partition(empty, table, day)
+            wh.clear_partition(table, day)
 
 
 def backfill(wh: Warehouse, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -177,7 +262,7 @@ def backfill(wh: Warehouse, start: str | None = None, end: str | None = None) ->
     from the stored state: dimensions are brought up to ``end`` unless later days
     are loaded already, every fact,
     summary and KPI partition of the range is rewritten (stale ones cleared),
-    and new buyers also read summaries stored before ``start``.
+    and the first-order state is built from the summaries of all days.
     """
     wh.create_tables()
     orders = wh.table("ods_order")
@@ -211,8 +296,11 @@ def backfill(wh: Warehouse, start: str | None = None, end: str | None = None) ->
     _clear_missing(wh, "dws_user_daily_summary", days, present)
     _clear_missing(wh, "dws_product_daily_sales", days, present)
 
-    history = sums.user_order_history(_with_user_ids(wh, fact), prior=prior_history(wh, start))
-    wh.overwrite_partitions(sums.daily_kpi(history, days=days_df), "ads_daily_kpi")
+    counted = _loaded_days(wh) | set(days)
+    wh.replace_table(buyers.first_orders(_shares(wh, counted)), "dws_user_order_state")
+    _count_days(wh, counted)
+    wh.overwrite_partitions(kpi_rows(wh, sorted({*days, *stale_new_buyers(wh)})), "ads_daily_kpi")
+    wh.replace_table(analysis.order_lifecycle(wh.table("dwd_fact_order")), "dwd_order_lifecycle")
     return wh.table("ads_daily_kpi").where(in_range)
 
 

@@ -127,6 +127,12 @@ PRODUCT_DAILY_SALES = _struct(
     "pay_amount DECIMAL(18,2), buyer_cnt BIGINT, cancel_cnt BIGINT, dt STRING"
 )
 
+# First and last order per business user, and the load days counted in it.
+USER_ORDER_STATE = _struct(
+    "user_id BIGINT, first_order_date STRING, last_order_date STRING, new_buyer_dt STRING"
+)
+STATE_DAY = _struct("dt STRING")
+
 # ---- ADS: one KPI row per day ----
 DAILY_KPI = _struct(
     "dau BIGINT, new_user_cnt BIGINT, order_cnt BIGINT, order_amount DECIMAL(18,2), "

@@ -3,8 +3,8 @@
 ``Warehouse`` declares the layers (``ods``, ``dwd``, ``dws``, ``ads``) and their
 tables under one root folder, and writes them in the ways a nightly load needs:
 
-* ``replace_table`` swaps the whole content of an unpartitioned table; the new
-  content is staged first, so it may be derived from the table it replaces;
+* ``replace_table`` swaps the whole content of an unpartitioned table in one step:
+  the new content is written to a folder of its own, to which the table then points;
 * ``overwrite_partition`` replaces one named ``dt`` partition, clearing it when
   the new content is empty;
 * ``overwrite_partitions`` replaces exactly the ``dt`` partitions present in
@@ -17,6 +17,7 @@ Tables are created when missing and dropped only on ``reset``.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -58,6 +59,8 @@ TABLES: dict[str, TableDef] = {t.name: t for t in [
              "Orders per user and load day", ("dt", "user_sk")),
     TableDef("dws", "dws_product_daily_sales", S.PRODUCT_DAILY_SALES, True,
              "Sales per product and load day", ("dt", "product_sk")),
+    TableDef("dws", "dws_user_order_state", S.USER_ORDER_STATE, False, "First and last order of every user"),
+    TableDef("dws", "dws_user_state_day", S.STATE_DAY, False, "Load days counted in the first-order state"),
     TableDef("ads", "ads_daily_kpi", S.DAILY_KPI, True, "One KPI row per load day", ("dt",)),
     TableDef("ads", "ads_quality_report", QUALITY_REPORT, True, "Data-quality checks per load day", ("dt",)),
     TableDef("ods", "ods_landing_problems", LANDING_PROBLEMS, True,
@@ -83,6 +86,12 @@ COLUMN_COMMENTS = {
 }
 
 
+#: Folders of an unpartitioned table's contents begin so, and sort by age.
+VERSION = "version-"
+#: Marks tables with partitions in folders that others delivered.
+IN_PLACE = "layercake.in_place"
+
+
 def _sql_type(dt: T.DataType) -> str:
     return dt.simpleString().upper()
 
@@ -98,6 +107,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._written: dict[str, list[str]] = {}  # folders of each replaced table, made by this object
 
     # ---------------------------------------------------------------- naming
     def namespace(self, layer: str) -> str:
@@ -140,7 +150,7 @@ class Warehouse:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING orc "
                 f"OPTIONS (compression 'snappy') {partition} "
-                f"LOCATION '{self.location(name)}' COMMENT '{t.comment}'"
+                f"LOCATION '{self.location(name) if t.partitioned else self._newest(name)}' COMMENT '{t.comment}'"
             )
             if t.partitioned and self._exists(self.location(name)):
                 # A catalog that did not know the table yet learns the partitions
@@ -149,11 +159,23 @@ class Warehouse:
             created.append(name)
         return created
 
-    def _exists(self, path: str) -> bool:
+    def _folder(self, path: str, action):
+        """What ``action(file system, path)`` gives for a folder."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return action(hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath)
+
+    def _exists(self, path: str) -> bool:
+        return self._folder(path, lambda fs, p: fs.exists(p))
+
+    def _newest(self, name: str) -> str:
+        """The folder of an unpartitioned table's content: its last complete version, if it has any."""
+        root = self.location(name)
+        if not self._exists(root):
+            return root
+        found = [s.getPath().getName() for s in self._folder(root, lambda fs, p: fs.listStatus(p))]
+        complete = [v for v in found if v.startswith(VERSION) and self._exists(f"{root}/{v}/_SUCCESS")]
+        return f"{root}/{max(complete)}" if complete else root
 
     # ----------------------------------------------------------------- reads
     def table(self, name: str, dt: str | None = None) -> DataFrame:
@@ -165,7 +187,7 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     # ---------------------------------------------------------------- writes
-    def _conform(self, df: DataFrame, name: str) -> DataFrame:
+    def conform(self, df: DataFrame, name: str) -> DataFrame:
         """Columns in stored order (a partition column comes last), cast to the declared types."""
         t = TABLES[name]
         fields = [f for f in t.schema.fields if not (t.partitioned and f.name == "dt")]
@@ -185,20 +207,21 @@ class Warehouse:
         salted = df.withColumn("__lc_write_salt", F.rand(seed=11))
         return salted.repartitionByRange(*keys, "__lc_write_salt").drop("__lc_write_salt")
 
-    def _staged(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` to a fresh staging folder and read it back, cutting its lineage."""
-        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").orc(path)
-        return self.spark.read.schema(df.schema).orc(path)
-
     def replace_table(self, df: DataFrame, name: str) -> None:
-        """Replace the whole content of an unpartitioned table.
+        """Replace the whole content of an unpartitioned table in one step.
 
-        The content is staged first, so ``df`` may read the table it replaces.
-        The final swap is one overwrite of the table's files (not atomic).
+        ``df`` may read the table it replaces. Readers see the old or the new content:
+        it is written once, to a new folder, and the table is then pointed there. A read
+        that has begun may finish on the old folder, which goes with the next
+        replacement. Only folders written by this object are removed.
         """
-        staged = self._staged(self._conform(df, name), name)
-        staged.write.insertInto(self.qualified(name), overwrite=True)
+        folder = f"{self.location(name)}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self.conform(df, name).write.option("compression", "snappy").orc(folder)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
+        written = self._written.setdefault(name, [])
+        written.append(folder)
+        while len(written) > 2:
+            self._folder(written.pop(0), lambda fs, path: fs.delete(path, True))
 
     def overwrite_partition(self, df: DataFrame, name: str, dt: str, clustered: bool = False) -> None:
         """Replace partition ``dt`` with the rows of ``df`` (empty clears it).
@@ -206,7 +229,8 @@ class Warehouse:
         ``clustered`` says the rows are already range-partitioned by day and
         key (as numbered facts are), so no shuffle is added before the write.
         """
-        rows = self._conform(df.where(F.col("dt") == F.lit(dt)), name).drop("dt")
+        rows = self.conform(df.where(F.col("dt") == F.lit(dt)), name).drop("dt")
+        self._leave_delivered(name, lambda: {dt})
         view = f"__lc_{name}_{uuid.uuid4().hex[:8]}"
         with_day = rows.withColumn("dt", F.lit(dt))
         (with_day if clustered else self._clustered(with_day, name)).drop("dt").createOrReplaceTempView(view)
@@ -227,19 +251,24 @@ class Warehouse:
         restored. ``clustered`` skips the clustering shuffle for rows that are
         already range-partitioned by day and key.
         """
+        self._leave_delivered(name, lambda: {r.dt for r in df.select("dt").distinct().collect()})
         conf = self.spark.conf
         key = "spark.sql.sources.partitionOverwriteMode"
         before = conf.get(key)
         conf.set(key, "dynamic")
         try:
-            rows = self._conform(df, name)
+            rows = self.conform(df, name)
             rows = rows if clustered else self._clustered(rows, name)
             rows.write.insertInto(self.qualified(name), overwrite=True)
         finally:
             conf.set(key, before)
 
+    def clear_partition(self, name: str, dt: str) -> None:
+        """Leave partition ``dt`` without rows."""
+        self.overwrite_partition(self.spark.createDataFrame([], TABLES[name].schema), name, dt)
+
     def append(self, df: DataFrame, name: str) -> None:
-        self._clustered(self._conform(df, name), name).write.insertInto(self.qualified(name))
+        self._clustered(self.conform(df, name), name).write.insertInto(self.qualified(name))
 
     def partitions(self, name: str) -> list[str]:
         """Partition values registered in the catalog for ``name``."""
@@ -250,12 +279,24 @@ class Warehouse:
         """Register a delivered folder, where it lies, as partition ``dt`` of a raw table.
 
         The folder holds files in the table's format, without ``dt``. It takes the place
-        of a folder registered before, whose files stay.
+        of a folder registered before, whose files stay. They also stay when the day is
+        written anew: its rows then go to the table's own folder.
         """
         table = self.qualified(name)
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{IN_PLACE}' = 'true')")
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = '{dt}') LOCATION '{location}'")
         self.spark.sql(f"ALTER TABLE {table} PARTITION (dt = '{dt}') SET LOCATION '{location}'")
 
+    def _leave_delivered(self, name: str, days) -> None:
+        """Before ``days()`` are written, point those in delivered folders back to the table's own."""
+        table = self.qualified(name)
+        marked = self.spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == IN_PLACE)
+        if marked.isEmpty():
+            return
+        for day in days() & set(self.partitions(name)):
+            self.spark.sql(f"ALTER TABLE {table} PARTITION (dt = '{day}') "
+                           f"SET LOCATION '{self.location(name)}/dt={day}'")
+
 
 def csv_field(col) -> "F.Column":
     """A value as a CSV field: plain text, empty for NULL, quoted only when needed."""

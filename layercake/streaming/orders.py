@@ -104,7 +104,7 @@ class OrderStreamLoad:
         stored = set(wh.partitions(table))
         for day in days:
             if day in stored and day not in written:
-                wh.overwrite_partition(wh.table(table).limit(0), table, day)
+                wh.clear_partition(table, day)
 
 
 def start_order_load(wh: Warehouse, source: str, checkpoint: str, store: str,

@@ -46,10 +46,25 @@ def test_replace_table_may_read_itself_and_stores_orc_snappy(spark, wh):
     wh.replace_table(wh.table("dwd_dim_category").withColumn("level", F.col("level") + 1), "dwd_dim_category")
     got = sorted(tuple(r) for r in wh.table("dwd_dim_category").collect())
     assert got == [(1, 1, "Home 家", 0, "无", 2), (2, 2, " Lamps ", 1, "Home 家", 3)]
-    files = [f for f in os.listdir(wh.location("dwd_dim_category").replace("file:", "")) if not f.startswith((".", "_"))]
+    files = wh.table("dwd_dim_category").inputFiles()
     assert files and all(f.endswith(".snappy.orc") for f in files)
 
 
+def test_replaced_tables_change_in_one_step(spark, wh):
+    def rows(n):
+        return spark.createDataFrame([(n, n, "Home", 0, "none", 1)], S.DIM_CATEGORY)
+    wh.replace_table(rows(1), "dwd_dim_category")
+    reader = wh.table("dwd_dim_category")  # has begun to read the first content
+    wh.replace_table(rows(2), "dwd_dim_category")
+    assert [r.category_sk for r in reader.collect()] == [1]
+    assert [r.category_sk for r in wh.table("dwd_dim_category").collect()] == [2]
+    wh.replace_table(rows(3), "dwd_dim_category")
+    assert len(os.listdir(wh.location("dwd_dim_category"))) == 2  # the first content is gone
+    other = Warehouse(spark, wh.root, prefix=wh.prefix + "later_")
+    other.create_tables()
+    assert [r.category_sk for r in other.table("dwd_dim_category").collect()] == [3]
+
+
 def test_create_tables_never_drops_and_recovers_partitions(spark, wh):
     wh.overwrite_partitions(_kpi_rows(spark), "ads_daily_kpi")
     assert wh.create_tables() == []  # nothing new, nothing dropped
@@ -80,3 +95,17 @@ def test_delivered_folders_become_partitions_where_they_lie(spark, wh, scratch):
             wh.add_partition("ods_user", "2025-01-08", f"{scratch}/{name}")
         assert [(r.user_name, r.dt) for r in wh.table("ods_user").collect()] == [(name, "2025-01-08")]
     assert spark.read.orc(f"{scratch}/first").count() == 1
+
+
+def test_delivered_files_stay_when_their_day_is_written_anew(spark, wh, scratch):
+    """Made-up users: two delivered folders, then both days land again in the two ways of writing."""
+    days = ["2025-01-08", "2025-01-15"]
+    for day in days:
+        spark.createDataFrame([(1, day)], "user_id long, user_name string").write.orc(f"{scratch}/{day}")
+        wh.add_partition("ods_user", day, f"{scratch}/{day}")
+    anew = spark.createDataFrame([(2, "new", None, None, None, None, day) for day in days], S.ODS_USER)
+    wh.overwrite_partitions(anew.where(F.col("dt") == days[0]), "ods_user")
+    wh.overwrite_partition(anew, "ods_user", days[1])
+    assert sorted((r.user_id, r.dt) for r in wh.table("ods_user").collect()) == [(2, day) for day in days]
+    for day in days:
+        assert [tuple(r) for r in spark.read.orc(f"{scratch}/{day}").collect()] == [(1, day)]
