@@ -26,6 +26,24 @@ def order_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.order_funnel(analysis.order_lifecycle(LayeredModel(spark, source_dir).lines))
 
 
+def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders at the end of every load day, by state."""
+    m = LayeredModel(spark, source_dir)
+    return analysis.order_backlog(m.lines, m.order_days)
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales before and after every price change."""
+    m = LayeredModel(spark, source_dir)
+    return analysis.price_change_effect(analysis.order_lifecycle(m.lines), m.product_dim)
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores of every paying customer."""
+    m = LayeredModel(spark, source_dir)
+    return analysis.customer_value_scores(analysis.order_lifecycle(m.lines), m.user_dim)
+
+
 def rolling_active_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct buyers of the last 1, 7 and 30 days, for every load day."""
     m = LayeredModel(spark, source_dir)

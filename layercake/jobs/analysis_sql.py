@@ -76,3 +76,50 @@ SELECT dt, measure, value, CAST(((2 * CAST(total * 100 AS HUGEINT) + n) // (2 *
 FROM b WHERE n > 0 AND (value * n > 2 * total OR 2 * value * n < total)
 UNION ALL SELECT dt, 'skipped_users', count(DISTINCT user_id), 0 FROM ud_c WHERE n > 1 GROUP BY dt
 UNION ALL SELECT dt, 'skipped_products', count(DISTINCT product_id), 0 FROM pd_c WHERE n > 1 GROUP BY dt"""
+
+USER_FIRST_ORDER_STATE = _with(FACT_CTES) + """,
+h AS (SELECT user_id, dt, CAST(create_time AS DATE) AS day,
+        min(CAST(create_time AS DATE)) OVER (PARTITION BY user_id ORDER BY dt) AS known FROM fact_ids)
+SELECT user_id, strftime(min(day), '%Y-%m-%d') AS first_order_date, strftime(max(day), '%Y-%m-%d') AS last_order_date,
+  min(dt) FILTER (WHERE strftime(known, '%Y-%m-%d') = dt) AS new_buyer_dt
+FROM h GROUP BY user_id"""
+
+PERIOD_BUYERS = _with(FACT_CTES) + """,
+p AS (SELECT 'week' AS period_type, CAST(date_trunc('week', CAST(dt AS DATE)) AS DATE) AS period_start, * FROM fact_ids
+      UNION ALL SELECT 'month', CAST(date_trunc('month', CAST(dt AS DATE)) AS DATE), * FROM fact_ids
+      UNION ALL SELECT 'all', (SELECT CAST(min(dt) AS DATE) FROM ods_order), * FROM fact_ids)
+SELECT period_type, period_start, product_id, count(*) AS order_cnt, count(DISTINCT user_id) AS buyer_cnt
+FROM p GROUP BY ALL"""
+
+ORDER_BACKLOG = _with(FACT_CTES + _USER_HISTORY + _kpi("user_history")) + """,
+firsts AS (SELECT order_id, min(dt) AS first_dt FROM fact GROUP BY order_id),
+past AS (SELECT d.dt AS day, f.*, row_number() OVER (PARTITION BY d.dt, order_id ORDER BY f.dt DESC,
+           update_time DESC NULLS LAST, order_status DESC, order_amount DESC) AS place
+         FROM days d JOIN fact f ON f.dt <= d.dt),
+held AS (SELECT day, order_status, count(*) AS n, sum(order_amount) AS a,
+           sum(CAST(day AS DATE) - CAST(first_dt AS DATE)) AS age
+         FROM past JOIN firsts USING (order_id) WHERE place = 1 GROUP BY ALL)
+SELECT d.dt, CAST(s AS TINYINT) AS order_status, coalesce(n, 0) AS order_cnt,
+  CAST(coalesce(a, 0) AS DECIMAL(18,2)) AS order_amount,
+  CAST(((2 * CAST(age * 100 AS HUGEINT) + n) // (2 * n)) * 0.01 AS DECIMAL(10,2)) AS avg_age_days
+FROM days d CROSS JOIN (SELECT unnest([1, 2, 3]) AS s) LEFT JOIN held ON day = d.dt AND order_status = s"""
+
+PRICE_CHANGE_EFFECT = _with(FACT_CTES + _LIFECYCLE) + """,
+v AS (SELECT product_id, start_date, price, lag(price) OVER w AS old, row_number() OVER w AS n FROM product_dim
+      WINDOW w AS (PARTITION BY product_id ORDER BY start_date)),
+s AS (SELECT product_id AS pid, CAST(first_dt AS DATE) AS day, l.order_amount FROM lifecycle l JOIN product_dim USING (product_sk)),
+j AS (SELECT v.*, s.order_amount AS a, day - CAST(start_date AS DATE) AS away FROM v
+      LEFT JOIN s ON pid = product_id AND day - CAST(start_date AS DATE) BETWEEN -14 AND 13
+      WHERE n > 1 AND price IS DISTINCT FROM old)
+SELECT product_id, start_date AS change_dt, old AS old_price, price AS new_price,
+  count(*) FILTER (WHERE away < 0) AS orders_before, CAST(coalesce(sum(a) FILTER (WHERE away < 0), 0) AS DECIMAL(18,2)) AS amount_before,
+  count(*) FILTER (WHERE away >= 0) AS orders_after, CAST(coalesce(sum(a) FILTER (WHERE away >= 0), 0) AS DECIMAL(18,2)) AS amount_after
+FROM j GROUP BY ALL"""
+
+CUSTOMER_VALUE_SCORES = _with(FACT_CTES + _LIFECYCLE) + """,
+u AS (SELECT user_id, max(paid_dt) AS last_paid_dt, count(*) AS order_cnt, CAST(sum(l.order_amount) AS DECIMAL(18,2)) AS order_amount
+      FROM lifecycle l JOIN user_dim USING (user_sk) WHERE order_status IN (2, 3, 4) GROUP BY user_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_paid_dt) - 1) // count(*) OVER () AS INT) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY order_cnt) - 1) // count(*) OVER () AS INT) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY order_amount) - 1) // count(*) OVER () AS INT) AS amount_score
+FROM u"""

@@ -8,16 +8,18 @@ reads back from storage.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layercake.operators import buyers
 from layercake.operators import categories as cats
 from layercake.operators import dimensions as dims
 from layercake.operators import facts
 from layercake.operators import quality as q
 from layercake.operators import summaries as sums
-from layercake.plans import nightly
+from layercake.plans import nightly, restating
 from layercake.plans.model import LayeredModel
 from layercake.schemas import KPI_COLUMNS
 from layercake.session import scratch_path
@@ -202,6 +204,41 @@ def past_date_rerun(spark: SparkSession, source_dir: str, dt: str = "2025-03-01"
     return _ordered(wh.table("dwd_fact_order", dt), "dwd_fact_order")
 
 
+def user_first_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order of every user, as stored once every load day has been run."""
+    wh = landed_warehouse(spark, source_dir, "state")
+    nightly.backfill(wh)
+    return wh.table("dws_user_order_state")
+
+
+def extract_rollback(spark: SparkSession, source_dir: str, dt: str = "2025-01-02") -> DataFrame:
+    """Withdraw one faulty order extract from a loaded warehouse; the partitions that changed."""
+    wh = landed_warehouse(spark, source_dir, "rollback")
+    nightly.backfill(wh)
+    return restating.withdraw_orders(wh, dt)
+
+
+def period_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers per product and week, month and in all, from the stored daily buyers."""
+    m = LayeredModel(spark, source_dir)
+    wh = new_warehouse(spark, "buyers")
+    wh.overwrite_partitions(buyers.product_buyers(m.lines, m.user_dim, m.product_dim), "dws_product_daily_buyer")
+    first = m.orders.agg(F.min("dt")).first()[0]
+    return buyers.period_buyers(wh.table("dws_product_daily_buyer"), first)
+
+
+#: Tables that make up the warehouse's published model.
+MODEL_TABLES = (*RAW, "dwd_dim_category", "dwd_dim_user", "dwd_dim_product", "dwd_fact_order",
+                "dws_user_daily_summary", "dws_product_daily_sales", "ads_daily_kpi")
+
+
+def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the loaded warehouse: type, comment, and how filled and varied it is."""
+    wh = landed_warehouse(spark, source_dir, "dictionary")
+    nightly.backfill(wh)
+    return reduce(DataFrame.unionByName, [q.describe_columns(wh.table(name), name) for name in MODEL_TABLES])
+
+
 def layer_counts(spark: SparkSession, source_dir: str, dt: str = "2025-03-01") -> DataFrame:
     """Row counts of four layers for one nightly run, exported as CSV with a header."""
     wh = landed_warehouse(spark, source_dir, "counts")

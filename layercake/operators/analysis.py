@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from layercake.functions.ratios import half_up_ratio
 from layercake.functions.status import is_paid
+from layercake.operators.keys import surrogate_key
 from layercake.operators.summaries import MONEY
+from layercake.session import reliable_checkpoint
 
 LATEST = ["last_dt", "last_update_time", "order_status", "order_amount", "user_sk", "product_sk"]
 MILESTONES = {"paid_dt": (2, 3, 4), "shipped_dt": (3, 4), "completed_dt": (4,), "cancelled_dt": (5,)}
@@ -163,3 +165,75 @@ def nightly_alerts(resolved: DataFrame, kpi: DataFrame, skipped: DataFrame, prec
     baseline = half_up_ratio(F.col("total"), F.col("n"), numerator_scale=2, scale=2, precision=18)
     return keys.withColumn("baseline", F.lit(0).cast(MONEY)).unionByName(
         volumes.where(unusual).select("dt", "measure", "value", baseline.alias("baseline")))
+
+
+# -------------------------------------------------------------------- follow-up
+
+OPEN_STATES = (1, 2, 3)
+
+
+def order_backlog(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """Orders awaiting payment, shipping or delivery at the end of every day, with value and mean age.
+
+    A delivery changes an order's state from its load day until the next one. Only
+    these changes are added up, so no order is repeated for the days it stays open.
+    """
+    latest = F.max(F.struct("update_time", "order_status", "order_amount", "user_sk", "product_sk"))
+    states = lines.groupBy("order_id", "dt").agg(latest.alias("row"))
+    order = Window.partitionBy("order_id")
+    states = states.select("dt", F.lead("dt").over(order.orderBy("dt")).alias("until"), "row.order_status", "row.order_amount",
+                           F.unix_date(F.to_date(F.min("dt").over(order))).alias("since")).where(
+                               F.col("order_status").isin(*OPEN_STATES))
+
+    def change(day: str, sign: int) -> Column:
+        return F.struct(F.col(day).alias("dt"), F.lit(sign).alias("n"), (F.col("order_amount") * sign).alias("amount"),
+                        (F.col("since") * sign).alias("since"))
+    changes = (states.select("order_status", F.explode(F.array(change("dt", 1), change("until", -1))).alias("c"))
+               .where("c.dt is not null").groupBy("order_status", "c.dt")
+               .agg(F.sum("c.n").alias("n"), F.sum("c.amount").alias("amount"), F.sum("c.since").alias("since")))
+    spine = days.select("dt", F.explode(F.array(*[F.lit(s).cast("tinyint") for s in OPEN_STATES])).alias("order_status"))
+    upto = Window.partitionBy("order_status").orderBy("dt")  # one row per calendar day
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(upto), F.lit(0))
+    open_orders = spine.join(changes, ["dt", "order_status"], "left").select(
+        "dt", "order_status", total("n").alias("order_cnt"), total("amount").cast(MONEY).alias("order_amount"), total("since").alias("since"))
+    age = F.unix_date(F.to_date("dt")) * F.col("order_cnt") - F.col("since")
+    return open_orders.select("dt", "order_status", "order_cnt", "order_amount", half_up_ratio(
+        age, F.col("order_cnt"), numerator_scale=0, scale=2, precision=10).alias("avg_age_days"))
+
+
+def price_change_effect(lifecycle: DataFrame, product_dim: DataFrame, span: int = 14) -> DataFrame:
+    """Orders and sales of a product in the ``span`` days before and from each change of its price."""
+    versions = product_dim.withColumns({c: F.lag(v).over(Window.partitionBy("product_id").orderBy("start_date")) for c, v in (
+        ("old_price", "price"), ("version_before", "product_sk"))})
+    changes = versions.where(F.col("version_before").isNotNull() & ~F.col("price").eqNullSafe(F.col("old_price"))).select(
+        "product_id", F.col("start_date").alias("change_dt"), "old_price", F.col("price").alias("new_price"))
+    sold = (lifecycle.groupBy("product_sk", "first_dt").agg(F.count(F.lit(1)).alias("n"), F.sum("order_amount").alias("amount"))
+            .join(product_dim.select("product_sk", F.col("product_id").alias("sold_id")), "product_sk"))
+    away = F.date_diff(F.to_date("first_dt"), F.to_date("change_dt"))
+    near = changes.join(sold, (F.col("product_id") == F.col("sold_id")) & away.between(-span, span - 1), "left")
+
+    def part(name: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(name))), F.lit(0))
+    return near.groupBy("product_id", "change_dt", "old_price", "new_price").agg(
+        part("n", away < 0).alias("orders_before"), part("amount", away < 0).cast(MONEY).alias("amount_before"),
+        part("n", away >= 0).alias("orders_after"), part("amount", away >= 0).cast(MONEY).alias("amount_after"))
+
+
+def customer_value_scores(lifecycle: DataFrame, user_dim: DataFrame, classes: int = 5) -> DataFrame:
+    """Paying customers scored from 1 to ``classes`` by how recently, how often and for how much they bought.
+
+    A score is the share of customers with a lower value; equal values score alike.
+    """
+    per_user = reliable_checkpoint(
+        lifecycle.where(is_paid()).join(user_dim.select("user_sk", "user_id"), "user_sk").groupBy("user_id").agg(
+            F.max("paid_dt").alias("last_paid_dt"), F.count(F.lit(1)).alias("order_cnt"),
+            F.sum("order_amount").cast(MONEY).alias("order_amount")))
+    users, scored = per_user.count(), per_user
+    for measure, score in (("last_paid_dt", "recency_score"), ("order_cnt", "frequency_score"), ("order_amount", "amount_score")):
+        # The first place of a value among all customers in order tells how many lie below.
+        placed = surrogate_key(per_user.select(measure), [measure], "place")
+        lower = placed.groupBy(measure).agg((F.min("place") - 1).alias("lower"))
+        scored = scored.join(lower, measure).withColumn(score, (1 + F.floor(F.col("lower") * classes / max(users, 1))).cast("int")).drop("lower")
+    return scored.select("user_id", "last_paid_dt", "order_cnt", "order_amount", "recency_score", "frequency_score", "amount_score")

@@ -59,3 +59,26 @@ def new_buyers(state: DataFrame) -> DataFrame:
     """Users who became buyers, per load day with any."""
     return (state.where(F.col("new_buyer_dt").isNotNull()).groupBy(F.col("new_buyer_dt").alias("dt"))
             .agg(F.count(F.lit(1)).alias("new_user_cnt")))
+
+
+def product_buyers(fact: DataFrame, user_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Every buyer of every product per load day, with the number of orders.
+
+    One row per pair merges exactly over any period, however many versions a user or
+    product has, and stays small for the many products with few buyers a day.
+    """
+    pairs = fact.groupBy("dt", "product_sk", "user_sk").agg(F.count(F.lit(1)).alias("order_cnt"))
+    return (pairs.join(user_dim.select("user_sk", "user_id"), "user_sk")
+            .join(product_dim.select("product_sk", "product_id"), "product_sk")
+            .select("product_id", "user_id", "order_cnt", "dt"))
+
+
+def period_buyers(daily: DataFrame, first_day: str) -> DataFrame:
+    """Orders and exact distinct buyers per product and week, month and the whole time since ``first_day``."""
+    day = F.to_date("dt")
+    periods = F.array(*[F.struct(F.lit(kind).alias("period_type"), start.cast("date").alias("period_start")) for kind, start in (
+        ("week", F.date_trunc("week", day)), ("month", F.trunc(day, "month")), ("all", F.lit(first_day)))])
+    pairs = (daily.select(F.explode(periods).alias("period"), "product_id", "user_id", "order_cnt")
+             .groupBy("period", "product_id", "user_id").agg(F.sum("order_cnt").alias("order_cnt")))
+    return (pairs.groupBy("period.period_type", "period.period_start", "product_id")
+            .agg(F.sum("order_cnt").alias("order_cnt"), F.count(F.lit(1)).alias("buyer_cnt")))

@@ -209,3 +209,20 @@ def daily_quality_report(spark: SparkSession, raw_day: DataFrame, user_dim: Data
         dim_checks(user_dim, user_spec, "user"), dim_checks(product_dim, product_spec, "product"),
         gap_check,
     ])
+
+
+def describe_columns(table: DataFrame, name: str) -> DataFrame:
+    """Type, comment, rows, NULLs and estimated distinct values of every column, in one scan.
+
+    Distinct values are kept in sketches of at most 16 KB a column, with a relative
+    standard error under 1%; small numbers are exact.
+    """
+    fields = table.schema.fields
+    counted = table.agg(F.count(F.lit(1)).alias("row_cnt"), *[measure for i, f in enumerate(fields) for measure in (
+        F.count(f.name).alias(f"filled_{i}"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f.name).cast("string"), 14)), F.lit(0)).alias(f"distinct_{i}"))])
+    return counted.select("row_cnt", F.inline(F.array(*[F.struct(
+        F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+        F.lit(f.metadata.get("comment", "")).alias("comment"), (F.col("row_cnt") - F.col(f"filled_{i}")).alias("null_cnt"),
+        F.col(f"distinct_{i}").cast("double").alias("distinct_estimate")) for i, f in enumerate(fields)]))).select(
+            F.lit(name).alias("table_name"), "column_name", "data_type", "comment", "row_cnt", "null_cnt", "distinct_estimate")

@@ -233,6 +233,7 @@ def run_day(wh: Warehouse, dt: str | None = None) -> DataFrame:
     wh.overwrite_partition(summary, "dws_user_daily_summary", dt)
     wh.overwrite_partition(sales, "dws_product_daily_sales", dt)
 
+    wh.overwrite_partition(buyers.product_buyers(fact, user_dim, product_dim), "dws_product_daily_buyer", dt)
     wh.overwrite_partition(kpi_rows(wh, [dt]), "ads_daily_kpi", dt)
     if latest is not None and dt < latest and (stale := stale_new_buyers(wh)):
         wh.overwrite_partitions(kpi_rows(wh, stale), "ads_daily_kpi")
@@ -295,6 +296,8 @@ def backfill(wh: Warehouse, start: str | None = None, end: str | None = None) ->
     wh.overwrite_partitions(sums.product_daily_sales(fact), "dws_product_daily_sales")
     _clear_missing(wh, "dws_user_daily_summary", days, present)
     _clear_missing(wh, "dws_product_daily_sales", days, present)
+    wh.overwrite_partitions(buyers.product_buyers(fact, user_dim, product_dim), "dws_product_daily_buyer")
+    _clear_missing(wh, "dws_product_daily_buyer", days, present)
 
     counted = _loaded_days(wh) | set(days)
     wh.replace_table(buyers.first_orders(_shares(wh, counted)), "dws_user_order_state")

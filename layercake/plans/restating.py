@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from layercake.functions.dates import require_date
 from layercake.functions.times import parse_timestamp
-from layercake.operators import facts
+from layercake.operators import buyers, facts
 from layercake.operators import summaries as sums
 from layercake.plans import nightly
 from layercake.session import reliable_checkpoint
@@ -72,6 +72,8 @@ def restate_days(wh: Warehouse, days: list[str], user_dim: DataFrame | None = No
         nightly.count_first_orders(wh, summary, moved)
         changes += replace_changed(wh, summary, "dws_user_daily_summary", sorted(moved))
         changes += replace_changed(wh, sums.product_daily_sales(fact), "dws_product_daily_sales", sorted(moved))
+        sold = buyers.product_buyers(fact, wh.table("dwd_dim_user"), wh.table("dwd_dim_product"))
+        replace_changed(wh, sold, "dws_product_daily_buyer", sorted(moved))
         kpi_days = sorted({*moved, *nightly.stale_new_buyers(wh)})
         changes += replace_changed(wh, nightly.kpi_rows(wh, kpi_days), "ads_daily_kpi", kpi_days)
     return wh.spark.createDataFrame(changes, CHANGES)

@@ -132,6 +132,7 @@ USER_ORDER_STATE = _struct(
     "user_id BIGINT, first_order_date STRING, last_order_date STRING, new_buyer_dt STRING"
 )
 STATE_DAY = _struct("dt STRING")
+PRODUCT_DAILY_BUYER = _struct("product_id BIGINT, user_id BIGINT, order_cnt BIGINT, dt STRING")
 
 # ---- ADS: one KPI row per day ----
 DAILY_KPI = _struct(

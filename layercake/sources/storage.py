@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layercake import schemas as S
+from layercake.comments import column_comment
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,8 @@ TABLES: dict[str, TableDef] = {t.name: t for t in [
              "Orders per user and load day", ("dt", "user_sk")),
     TableDef("dws", "dws_product_daily_sales", S.PRODUCT_DAILY_SALES, True,
              "Sales per product and load day", ("dt", "product_sk")),
+    TableDef("dws", "dws_product_daily_buyer", S.PRODUCT_DAILY_BUYER, True,
+             "Buyers of each product per load day, for exact counts over longer periods", ("dt", "product_id")),
     TableDef("dws", "dws_user_order_state", S.USER_ORDER_STATE, False, "First and last order of every user"),
     TableDef("dws", "dws_user_state_day", S.STATE_DAY, False, "Load days counted in the first-order state"),
     TableDef("ads", "ads_daily_kpi", S.DAILY_KPI, True, "One KPI row per load day", ("dt",)),
@@ -71,21 +74,6 @@ TABLES: dict[str, TableDef] = {t.name: t for t in [
     TableDef("ads", "ads_nightly_alert", S.NIGHTLY_ALERT, True, "Unusual volumes and skipped keys", ("dt",)),
 ]}
 
-# Column comments of the KPI table (the only published table).
-COLUMN_COMMENTS = {
-    "dau": "distinct users who ordered that day",
-    "new_user_cnt": "users whose first order ever was that day",
-    "order_cnt": "orders of every status",
-    "order_amount": "gross merchandise value",
-    "pay_cnt": "paid, shipped or completed orders",
-    "pay_amount": "amount of paid orders",
-    "pay_rate": "pay_cnt / order_cnt",
-    "avg_order_amount": "order_amount / order_cnt",
-    "cancel_rate": "cancelled orders / order_cnt",
-    "dt": "load day yyyy-MM-dd",
-}
-
-
 #: Folders of an unpartitioned table's contents begin so, and sort by age.
 VERSION = "version-"
 #: Marks tables with partitions in folders that others delivered.
@@ -143,7 +131,7 @@ class Warehouse:
                 continue
             cols = ", ".join(
                 f"`{f.name}` {_sql_type(f.dataType)}"
-                + (f" COMMENT '{COLUMN_COMMENTS[f.name]}'" if name == "ads_daily_kpi" and f.name in COLUMN_COMMENTS else "")
+                + " COMMENT '" + column_comment(name, f.name).replace("'", "\\'") + "'"
                 for f in t.schema.fields
             )
             partition = "PARTITIONED BY (dt)" if t.partitioned else ""

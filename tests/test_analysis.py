@@ -6,6 +6,7 @@ import pytest
 
 from layercake.jobs import analysis_jobs as jobs
 from layercake.jobs import analysis_sql as sql
+from layercake.jobs import warehouse_jobs
 from layercake.operators import analysis
 
 from .support import assert_same_rows, duckdb_rows
@@ -17,6 +18,11 @@ CASES = [
     (jobs.buyer_retention, sql.BUYER_RETENTION),
     (jobs.sales_cube, sql.SALES_CUBE),
     (jobs.nightly_alerts, sql.NIGHTLY_ALERTS),
+    (jobs.order_backlog, sql.ORDER_BACKLOG),
+    (jobs.price_change_effect, sql.PRICE_CHANGE_EFFECT),
+    (jobs.customer_value_scores, sql.CUSTOMER_VALUE_SCORES),
+    (warehouse_jobs.period_buyers, sql.PERIOD_BUYERS),
+    (warehouse_jobs.user_first_order_state, sql.USER_FIRST_ORDER_STATE),
 ]
 
 
@@ -39,3 +45,16 @@ def test_merging_a_day_again_leaves_lifecycles_unchanged(spark):
     assert once.collect() == again.collect()
     row = once.first()
     assert (row.order_status, row.paid_dt, row.shipped_dt, row.completed_dt) == (2, "2025-01-01", "2025-01-02", None)
+
+
+def test_dictionary_describes_every_column(spark, small_dir):
+    """Comments come from the catalog; counts are exact and distinct values within 5%."""
+    rows = warehouse_jobs.data_dictionary(spark, small_dir).collect()
+    assert len({r.table_name for r in rows}) == 11 and all(r.comment for r in rows)
+    orders = duckdb_rows(small_dir, "SELECT * FROM ods_order")
+    for place, name in enumerate(orders[0]):
+        values = [row[place] for row in orders[1]]
+        row, = [r for r in rows if (r.table_name, r.column_name) == ("ods_order", name)]
+        assert (row.row_cnt, row.null_cnt) == (len(values), values.count(None))
+        exact = len(set(values) - {None})
+        assert abs(row.distinct_estimate - exact) <= 0.05 * exact
