@@ -30,6 +30,7 @@ COLUMNS = {
     "last_dt": "load day of the order's latest delivery",
     "last_order_date": "latest creation of an order",
     "last_update_time": "update time of the order's latest delivery",
+    "layer": "table whose rows are counted",
     "level": "1 for a root category, 2 below it",
     "line_no": "number of the line in its file, from 1",
     "measure": "what the alert is about",
@@ -54,6 +55,7 @@ COLUMNS = {
     "province": "province of the user's address",
     "reason": "first rule that the order breaks",
     "register_time": "when the user signed up, as delivered",
+    "row_cnt": "number of rows",
     "shipped_dt": "first load day with the order shipped",
     "start_date": "first day on which the version holds",
     "table_name": "table that the row is about",

@@ -10,7 +10,8 @@
    versions valid on the date, and the lifecycle of every order delivered;
 3. both daily summaries, and every user's first and last order in the stored
    state, which tells the new buyers of the KPI row without reading earlier days;
-4. the quality report of the date.
+4. the quality report of the date, the row counts of its layers, skipped
+   dimension keys and alerts.
 
 Only the date's partitions are overwritten, so a rerun gives identical
 tables. ``backfill`` loads a whole range in one plan per layer (not a loop of
@@ -32,6 +33,7 @@ from layercake.operators import dimensions as dims
 from layercake.operators import facts
 from layercake.operators import quality as q
 from layercake.operators import summaries as sums
+from layercake.plans import monitoring
 from layercake.schemas import KPI_COLUMNS, OPEN_END_DATE
 from layercake.session import reliable_checkpoint
 from layercake.sources.landing import load_delivered
@@ -245,6 +247,7 @@ def run_day(wh: Warehouse, dt: str | None = None) -> DataFrame:
         fact, gap, dims.USER_DIMENSION, dims.PRODUCT_DIMENSION,
     ).withColumn("dt", F.lit(dt))
     wh.overwrite_partition(report, "ads_quality_report", dt)
+    monitoring.record(wh, [dt])
     return wh.table("ads_daily_kpi", dt)
 
 
@@ -304,6 +307,7 @@ def backfill(wh: Warehouse, start: str | None = None, end: str | None = None) ->
     _count_days(wh, counted)
     wh.overwrite_partitions(kpi_rows(wh, sorted({*days, *stale_new_buyers(wh)})), "ads_daily_kpi")
     wh.replace_table(analysis.order_lifecycle(wh.table("dwd_fact_order")), "dwd_order_lifecycle")
+    monitoring.record(wh, days)
     return wh.table("ads_daily_kpi").where(in_range)
 
 

@@ -14,42 +14,14 @@ from layercake.functions.dates import require_date
 from layercake.functions.times import parse_timestamp
 from layercake.operators import buyers, facts
 from layercake.operators import summaries as sums
-from layercake.plans import nightly
+from layercake.plans import monitoring, nightly
+from layercake.plans.changes import replace_changed
 from layercake.session import reliable_checkpoint
 from layercake.sources.storage import Warehouse
 
 CHANGES = "table_name string, dt string, rows_before long, rows_after long"
 
 
-def partition_prints(rows: DataFrame) -> DataFrame:
-    """Per ``dt`` the number of rows and a fingerprint that ignores their order but not repeats."""
-    values = [c for c in sorted(rows.columns) if c != "dt"]
-    # Hashes pass over NULLs, so their places are hashed as well.
-    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in values])
-    sums_ = [F.sum(F.xxhash64(F.lit(seed), nulls, *values).cast("decimal(38,0)")) for seed in (1, 2)]
-    return rows.groupBy("dt").agg(F.count(F.lit(1)).alias("size"), F.struct(*sums_).alias("print"))
-
-
-def replace_changed(wh: Warehouse, rows: DataFrame, name: str, days: list[str]) -> list[tuple]:
-    """Make ``rows`` the content of a table's partitions ``days``; write only those that differ.
-
-    Returns ``(table, dt, rows before, rows after)`` of each partition written.
-    """
-    rows = reliable_checkpoint(wh.conform(rows, name))
-    stored = partition_prints(wh.table(name).where(F.col("dt").isin(*days)))
-    both = partition_prints(rows).alias("new").join(stored.alias("old"), "dt", "full")
-    differing = both.where(~F.col("new.print").eqNullSafe(F.col("old.print")) | ~F.col("new.size").eqNullSafe(F.col("old.size")))
-    changes = [(name, r.dt, r.before or 0, r.after or 0) for r in differing.select(  # one short row per day
-        "dt", F.col("old.size").alias("before"), F.col("new.size").alias("after")).collect()]
-    filled = [dt for _, dt, _, after in changes if after]
-    if filled:
-        wh.overwrite_partitions(rows.where(F.col("dt").isin(*filled)), name)
-    for _, dt, _, after in changes:
-        if not after:
-            wh.clear_partition(name, dt)
-    return changes
-
-
 def restate_days(wh: Warehouse, days: list[str], user_dim: DataFrame | None = None,
                  product_dim: DataFrame | None = None) -> DataFrame:
     """Bring all layers in line with the raw orders of ``days``; returns the partitions rewritten.
@@ -76,6 +48,7 @@ def restate_days(wh: Warehouse, days: list[str], user_dim: DataFrame | None = No
         replace_changed(wh, sold, "dws_product_daily_buyer", sorted(moved))
         kpi_days = sorted({*moved, *nightly.stale_new_buyers(wh)})
         changes += replace_changed(wh, nightly.kpi_rows(wh, kpi_days), "ads_daily_kpi", kpi_days)
+        monitoring.record(wh, sorted(moved))
     return wh.spark.createDataFrame(changes, CHANGES)
 
 

@@ -141,6 +141,7 @@ DAILY_KPI = _struct(
     "avg_order_amount DECIMAL(10,2), cancel_rate DECIMAL(8,4), dt STRING"
 )
 
+LAYER_COUNT = _struct("layer STRING, row_cnt BIGINT, dt STRING")
 NIGHTLY_ALERT = _struct("measure STRING, value DECIMAL(18,2), baseline DECIMAL(18,2), dt STRING")
 
 # Column order of the KPI row as reported (date first).

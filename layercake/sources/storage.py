@@ -71,6 +71,7 @@ TABLES: dict[str, TableDef] = {t.name: t for t in [
     TableDef("dwd", "dwd_order_lifecycle", S.ORDER_LIFECYCLE, False, "Latest state and milestones of every order"),
     TableDef("dwd", "dwd_skipped_key", S.SKIPPED_KEY, True,
              "Keys skipped by the dimension builds because their rows in one extract differ", ("dt",)),
+    TableDef("ads", "ads_layer_count", S.LAYER_COUNT, True, "Rows of every layer per load day", ("dt",)),
     TableDef("ads", "ads_nightly_alert", S.NIGHTLY_ALERT, True, "Unusual volumes and skipped keys", ("dt",)),
 ]}
 

@@ -90,3 +90,20 @@ def test_folding_day_by_day_equals_the_whole(spark):
     for day in DAYS[3:]:
         folded = buyers.first_orders(table.where(F.col("dt") == day), folded)
     assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, buyers.first_orders(table).collect()))
+
+
+def test_runs_leave_counts_skipped_keys_and_alerts(spark, landed):
+    """A night and a backfill record the same; user 4 is delivered with two names, and the fifth day has many orders."""
+    wh, rows = landed
+    rows = rows + [(2, DAYS[4], DAYS[4])] * 30
+    twice = [(4, name, 1, "c", "p", None, DAYS[4]) for name in ("one", "other")]
+    nightly.land_raw(wh, {"ods_order": orders(spark, rows), "ods_user": spark.createDataFrame(twice, RAW_SCHEMAS["ods_user"])})
+    nightly.backfill(wh)
+    tables = ["ads_layer_count", "dwd_skipped_key", "ads_nightly_alert", "dwd_order_lifecycle"]
+    content = {t: sorted(map(tuple, wh.table(t).collect()), key=repr) for t in tables}
+    counts = {(r.layer, r.dt): r.row_cnt for r in wh.table("ads_layer_count").collect()}
+    assert counts["ods_order", DAYS[4]] == counts["dwd_fact_order", DAYS[4]] == 35
+    assert [tuple(r) for r in wh.table("dwd_skipped_key").collect()] == [("ods_user", 4, DAYS[4])]
+    assert {r.measure for r in wh.table("ads_nightly_alert", DAYS[4]).collect()} >= {"skipped_users", "raw_rows", "order_amount"}
+    nightly.run_day(wh, DAYS[4])
+    assert {t: sorted(map(tuple, wh.table(t).collect()), key=repr) for t in tables} == content
