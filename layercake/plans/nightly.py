@@ -317,7 +317,7 @@ def rerun_day(wh: Warehouse, dt: str) -> DataFrame:
 
 
 def run_delivered(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Land delivered files and run every date of their orders, in date order; the KPI rows.
+    """Land delivered files and load every date of their orders into all layers; the KPI rows.
 
     ``lines`` are the numbered lines of the files. All files of a table and day form
     one extract. Running the same files again changes nothing.
@@ -327,10 +327,7 @@ def run_delivered(wh: Warehouse, lines: DataFrame) -> DataFrame:
     bounds = wh.table("ods_order").agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
     if bounds.lo is None:
         return wh.table("ads_daily_kpi")
-    days = sums.day_spine(F.lit(bounds.lo), F.lit(bounds.hi), wh.spark.range(1))
-    for day in sorted(r.dt for r in days.collect()):  # one short row per day
-        run_day(wh, day)
-    return wh.table("ads_daily_kpi").where(F.col("dt").between(bounds.lo, bounds.hi))
+    return backfill(wh, bounds.lo, bounds.hi)
 
 
 def restate(wh: Warehouse) -> DataFrame:
