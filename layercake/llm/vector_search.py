@@ -4,9 +4,10 @@ Vectors are lengthened by one coordinate so that all of a shard have the same
 norm; the largest inner product then belongs to the nearest vector, and metric
 bounds apply. Each shard of vectors becomes an M-tree: pages of vectors under
 routing vectors with covering radii, each entry with its distance to its parent.
-A query walks a tree best-first. Stored distances and the triangle inequality
-rule out entries without computing their distance, and the search ends when no
-page can hold a better vector. Scores are exact integer inner products.
+A block of queries walks a tree best-first. Stored distances and the triangle
+inequality rule out pages and entries without computing their distance; a page that
+remains is scored for all queries that still need it in one matrix product. Scores
+are exact integer inner products.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ from layercake.llm.tables import read_table, stage
 SCALE = 64
 TOP = 20
 QUERY_EVERY = 20
-PAGE_ENTRIES = 128
+PAGE_ENTRIES = 512
 FANOUT = 16
 #: Vectors per tree and queries per block: what one task holds.
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 2_048
 
 
 @dataclass
@@ -50,74 +51,108 @@ class MTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_entries: int = PAGE_ENTRIES) -> None:
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
-        norms = (self.vectors ** 2).sum(axis=1)
+        self.ids, vectors = ids[order], vectors[order]
+        largest = int(np.abs(vectors).max(initial=0))
+        self.vectors = vectors.astype(next((t for t in (np.int8, np.int16, np.int32) if largest <= np.iinfo(t).max), np.int64))
+        norms = (vectors.astype(np.float64) ** 2).sum(axis=1)
         self.norm = float(norms.max(initial=0))
-        self.points = np.column_stack([self.vectors, np.sqrt(self.norm - norms)])
         self.page_entries = page_entries
-        self.root = self._build(np.arange(len(ids))) if len(ids) else None
+        points = np.column_stack([vectors.astype(np.float64), np.sqrt(self.norm - norms)])
+        self.root = self._build(points, np.arange(len(ids))) if len(ids) else None
 
-    def _distances(self, rows: np.ndarray, centre: np.ndarray) -> np.ndarray:
-        return np.sqrt(((self.points[rows] - centre) ** 2).sum(axis=1))
-
-    def _build(self, rows: np.ndarray) -> Page:
-        centre = self.points[rows].mean(axis=0)
-        away = self._distances(rows, centre)
+    def _build(self, points: np.ndarray, rows: np.ndarray) -> Page:
+        centre = points[rows].mean(axis=0)
+        away = _distances(points[rows], centre)
         if len(rows) <= self.page_entries:
             near = np.argsort(away, kind="stable")
             return Page(centre, float(away.max()), away[near], None, rows[near])
         # Routing vectors far from each other; every row goes to the nearest.
-        chosen, nearest, least = [int(away.argmax())], np.zeros(len(rows), np.int64), None
+        chosen, nearest, least = [int(away.argmax())], np.zeros(len(rows), np.int64), np.full(len(rows), np.inf)
         for i in range(FANOUT):
-            distance = self._distances(rows, self.points[rows[chosen[-1]]])
-            closer = distance < least if least is not None else np.ones(len(rows), bool)
-            nearest[closer] = i
-            least = np.where(closer, distance, least) if least is not None else distance
+            distance = _distances(points[rows], points[rows[chosen[-1]]])
+            nearest[distance < least] = i
+            least = np.minimum(distance, least)
             chosen.append(int(least.argmax()))
         groups = [rows[nearest == i] for i in range(FANOUT) if (nearest == i).any()]
         if max(map(len, groups)) > 0.9 * len(rows):  # alike vectors: any even split is as good
             groups = np.array_split(rows[np.argsort(away, kind="stable")], FANOUT)
-        children = [self._build(g) for g in groups]
+        children = [self._build(points, g) for g in groups]
         to_parent = np.array([math.dist(c.routing, centre) for c in children])
         return Page(centre, float(away.max()), to_parent, children, None)
 
-    def search(self, query: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``top`` largest inner products, ties to smaller ids."""
-        if self.root is None:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        point = np.append(query, 0.0)
-        offset = float(point @ point) + self.norm
-        slack = 1e-6 * (1 + math.sqrt(offset))
-        rows, scores, reach = np.empty(0, np.int64), np.empty(0), math.inf
-        first = math.dist(self.root.routing, point)
-        queue, count = [(first - self.root.radius, 0, first, self.root)], 0
-        while queue and queue[0][0] <= reach + slack:
-            _, _, distance, page = heapq.heappop(queue)
-            gaps = np.abs(page.to_parent - distance)
+    def search(self, queries: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's ``top`` largest inner products, ties to smaller ids: row of the query, id and score.
+
+        The queries walk the tree together, best page first; a page is opened only
+        for those that it may still hold a better vector for.
+        """
+        best = Best(len(queries), top)
+        if self.root is None or not len(queries):
+            return best.found(self.ids)
+        points = np.pad(queries, ((0, 0), (0, 1)))
+        offset = (queries ** 2).sum(axis=1) + self.norm
+        slack = 1e-6 * (1 + np.sqrt(offset))
+        first = _distances(points, self.root.routing)
+        queue, count = [(0.0, 0, np.arange(len(queries)), first, self.root)], 0
+        while queue:
+            _, _, asking, away, page = heapq.heappop(queue)
+            reach = np.sqrt(np.maximum(offset[asking] - 2 * best.least(asking), 0)) + slack[asking]
+            near = away - page.radius <= reach
+            asking, away, reach = asking[near], away[near], reach[near]
             if page.children is None:
-                found = page.rows[gaps <= reach + slack]
-                rows = np.concatenate([rows, found])
-                scores = np.concatenate([scores, self.vectors[found] @ query])
-                best = np.lexsort((rows, -scores))[:top]
-                rows, scores = rows[best], scores[best]
-                if len(rows) == top:
-                    reach = math.sqrt(max(offset - 2 * scores[-1], 0.0))
-            else:
-                for gap, child in zip(gaps, page.children):
-                    if gap - child.radius <= reach + slack:
-                        away = math.dist(child.routing, point)
-                        if away - child.radius <= reach + slack:
-                            count += 1
-                            heapq.heappush(queue, (away - child.radius, count, away, child))
-        return self.ids[rows], scores.astype(np.int64)
+                # The entries lie in order of their distance to the routing vector.
+                low, high = (away - reach).min(initial=math.inf), (away + reach).max(initial=-math.inf)
+                rows = page.rows[slice(*np.searchsorted(page.to_parent, [low, np.nextafter(high, math.inf)]))]
+                if len(rows):
+                    best.add(asking, rows, queries[asking] @ self.vectors[rows].T.astype(np.float64))
+                continue
+            for to_parent, child in zip(page.to_parent, page.children):
+                near = np.abs(away - to_parent) - child.radius <= reach
+                if near.any():
+                    count += 1
+                    distance = _distances(points[asking[near]], child.routing)
+                    heapq.heappush(queue, (float((distance - child.radius).min()), count, asking[near], distance, child))
+        return best.found(self.ids)
+
+
+class Best:
+    """The best rows found so far for each of several queries."""
+
+    def __init__(self, queries: int, top: int) -> None:
+        self.top = top
+        self.scores = np.full((queries, top), -math.inf)
+        self.rows = np.zeros((queries, top), np.int64)
+
+    def least(self, queries: np.ndarray) -> np.ndarray:
+        """The score that a further row must reach."""
+        return self.scores[queries, -1]
+
+    def add(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the scores of ``rows`` (columns) for ``queries`` (rows)."""
+        which, column = np.nonzero(scores >= self.least(queries)[:, None])
+        better = np.unique(which)
+        query = np.concatenate([np.repeat(better, self.top), which])
+        row = np.concatenate([self.rows[queries[better]].ravel(), rows[column]])
+        score = np.concatenate([self.scores[queries[better]].ravel(), scores[which, column]])
+        order = np.lexsort((row, -score, query))
+        starts = np.searchsorted(query[order], better)
+        kept = order[starts[:, None] + np.arange(self.top)]
+        self.rows[queries[better]], self.scores[queries[better]] = row[kept], score[kept]
+
+    def found(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        query, place = np.nonzero(self.scores > -math.inf)
+        return query, ids[self.rows[query, place]], self.scores[query, place].astype(np.int64)
+
+
+def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    return np.sqrt(((points - centre) ** 2).sum(axis=1))
 
 
 def _matrix(values: pa.Array) -> np.ndarray:
     """Lists of integers as rows, the shorter ones filled up with zeros."""
-    lists = values.to_pylist()
-    out = np.zeros((len(lists), max(map(len, lists), default=0)), np.int64)
-    for row, ints in zip(out, lists):
-        row[:len(ints)] = ints
+    lengths = np.array([len(v) for v in values], np.int64)
+    out = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = values.flatten().to_numpy()
     return out
 
 
@@ -125,12 +160,14 @@ def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``ints``, each component times ``scale`` rounded down.
 
     Rows whose id or vector is null, or that hold a null or non-finite
-    component, are left out.
+    component, are left out. Of rows with the same id only the one with the least
+    vector counts.
     """
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.where("vec_id is not null and embedding is not null").where(whole)
             .select(F.col("vec_id").cast("long"),
-                    F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("ints")))
+                    F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("ints"))
+            .groupBy("vec_id").agg(F.min("ints").alias("ints")))
 
 
 def _trees(points: DataFrame, shards: int) -> DataFrame:
@@ -169,14 +206,12 @@ def top_products(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> Data
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, firsts, ints in zip(batch.column(0), batch.column(1), batch.column(2)):
-                tree, found = pickle.loads(data.as_py()), []
+                tree = pickle.loads(data.as_py())
                 width = tree.vectors.shape[1]
                 wanted = _matrix(ints.values)[:, :width].astype(np.float64)
                 wanted = np.pad(wanted, ((0, 0), (0, width - wanted.shape[1])))
-                for first, query in zip(firsts.values.to_pylist(), wanted):
-                    ids, scores = tree.search(query, top + 1)
-                    found.append(np.column_stack([np.full(len(ids), first), ids, scores]))
-                first, ids, scores = np.concatenate(found).astype(np.int64).T
+                query, ids, scores = tree.search(wanted, top + 1)
+                first = firsts.values.to_numpy()[query]
                 yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(ids), pa.array(scores)],
                                                  names=["first", "vec_id", "score"])
     found = (asked.join(trees, "shard").repartition("block", "shard").select("tree", "firsts", "ints")

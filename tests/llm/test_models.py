@@ -129,3 +129,23 @@ def test_vector_search_is_exact(spark, n):
     expected = {(q, rank, i, score) for q in whole if q % 20 == 0 for rank, (score, i) in enumerate(sorted(
         ((int(whole[q] @ v), i) for i, v in whole.items() if i != q), key=lambda x: (-x[0], x[1]))[:20], 1)}
     assert {tuple(r) for r in got.collect()} == expected
+
+
+def test_of_vectors_with_one_id_the_least_counts(spark):
+    rows = spark.createDataFrame([(1, [2.0]), (1, [1.0]), (2, [3.0]), (20, [1.0])], "vec_id long, embedding array<float>")
+    ints = vector_search.integer_vectors(rows)
+    got = vector_search.top_products(ints.where("vec_id = 20"), ints)
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == [(20, 1, 2, 192 * 64), (20, 2, 1, 64 * 64)]
+
+
+def test_a_tree_passes_over_pages_of_distant_vectors():
+    rng = np.random.default_rng(3)
+    centres = np.eye(8) * 1_000
+    vectors = (centres[np.arange(4_000) % 8] + rng.normal(size=(4_000, 8))).astype(np.int64)
+    tree = vector_search.MTree(np.arange(4_000), vectors, page_entries=100)
+    opened = []
+    tree.vectors = type("Rows", (), {"__getitem__": lambda self, rows: opened.extend(rows) or vectors[rows]})()
+    query, ids, _ = tree.search(centres[:1], 20)
+    products = vectors @ centres[0]
+    assert list(ids) == list(np.lexsort((np.arange(4_000), -products))[:20]) and set(query) == {0}
+    assert len(opened) < 1_000
