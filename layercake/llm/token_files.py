@@ -18,7 +18,9 @@ import hashlib
 import json
 import os
 import re
+import string
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -28,12 +30,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from layercake.llm.tables import read_table
 from layercake.session import scratch_path
@@ -52,10 +54,11 @@ LEVEL = 3
 #: Stands for a null id; the least long, so that such documents come first.
 NO_ID = -(1 << 63)
 #: Encoded words and pieces of words that each worker remembers.
-REMEMBERED_WORDS = 250_000
-REMEMBERED_PIECES = 100_000
+REMEMBERED_WORDS = 500_000
+REMEMBERED_PIECES = 250_000
 #: Visible characters up to Latin Extended-A: composed already, and no white space.
 LATIN = "!-~\xa1-\u017f"
+LETTERS_TO = "".join(map(chr, range(0x180)))
 #: Byte-level vocabularies write visible Latin-1 bytes as themselves, the others as U+0100 onwards in turn.
 VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_SIGNS = {byte: 0x100 + n for n, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
@@ -87,8 +90,17 @@ class PieceEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         parts = json.loads(tokenizer.to_str())
         self.unsuited = re.compile("|".join([f"[^{LATIN}]", *(re.escape(t["content"]) for t in parts["added_tokens"])])).search
-        self.cut = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        model = tokenizer.model
+        pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for kind in "LN":  # only Latin words come here, so these letters and numbers are all there are
+            pattern = pattern.replace(f"\\p{{{kind}}}", "".join(c for c in LETTERS_TO if unicodedata.category(c)[0] == kind))
+        self.cut = re.compile(pattern).findall
+        # The pattern keeps words whole that have letters only, if it does so with a long one.
+        self.keeps_letters = (self.cut(string.ascii_lowercase * 99) == [string.ascii_lowercase * 99]
+                              and not any(t["content"].isalpha() for t in parts["added_tokens"]))
+        options = {k: v for k, v in parts["model"].items() if k not in ("type", "vocab", "merges") and v is not None}
+        # Pieces are remembered here; the model's own memory would only slow it down.
+        model = BPE(parts["model"]["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" "))
+                                              for m in parts["model"]["merges"]], cache_capacity=0, **options)
 
         @lru_cache(maxsize=REMEMBERED_PIECES)
         def piece_ids(piece: str) -> bytes:
@@ -111,7 +123,10 @@ class PieceEncoder:
 
     def encode(self, word: str) -> bytes:
         """The ids of a word that is not ``unsuited``."""
-        pieces = self.cut(word.lower())
+        word = word.lower()
+        if self.keeps_letters and word.isalpha():
+            return self.piece_ids(word)
+        pieces = self.cut(word)
         return self.piece_ids(pieces[0]) if len(pieces) == 1 else b"".join(map(self.piece_ids, pieces))
 
 
@@ -127,11 +142,15 @@ class WordEncoder(dict[bytes, bytes]):
         super().__init__()
         self.tokenizer = tokenizer
         self.pieces = PieceEncoder(tokenizer) if PieceEncoder.suits(tokenizer) else None
+        self.plain = self.pieces.piece_ids if self.pieces and self.pieces.keeps_letters else None
         self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
+            if self.plain and word.isalpha():  # of bytes, true for letters in ASCII only
+                ids = self[word] = self.plain(word.lower().decode())
+                return ids
             text = word.decode()
             if self.pieces and not self.pieces.unsuited(text):
                 ids = self.pieces.encode(text)
