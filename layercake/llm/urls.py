@@ -19,7 +19,7 @@ from layercake.llm.tables import read_table
 
 #: Verdict by rule, a host with all its subdomains and the start of a path.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: A path segment is fixed if it has this share of its host's pages at its depth.
+#: A path segment is fixed, whatever its labels, if it has this share of its host's pages at its depth.
 FIXED_SHARE = 0.05
 #: How many labels the smoothing weighs as much as.
 SMOOTHING = 4.0
@@ -49,23 +49,43 @@ def split_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     return split.withColumn("rule", _fitting_rule(rules)).withColumn("label", verdicts)
 
 
+def _apart(blocked: str, labelled: str, all_blocked: str, all_labelled: str) -> Column:
+    """Whether a branch's labels differ from those of all its siblings together by more than chance."""
+    rate = (F.col(all_blocked) + 0.5) / (F.col(all_labelled) + 1)
+    expected = F.col(labelled) * rate
+    return F.abs(F.col(blocked) - expected) > DISTINCT * F.sqrt(expected * (1 - rate))
+
+
 def with_templates(split: DataFrame, fixed_share: float = FIXED_SHARE) -> DataFrame:
     """Add ``template``: the path's segments, the variable ones as ``*``.
 
-    A segment is fixed if it holds ``fixed_share`` of its host's pages at its
-    depth, so a host has few fixed segments per depth however many pages it has.
+    A segment without digits is fixed if it holds ``fixed_share`` of its host's pages
+    at its depth. A rarer one is fixed too, under its parent segment, if its pages'
+    labels tell it apart from its siblings.
     """
-    cut = split.withColumn("segments", F.split("path", "/"))
-    counts = (cut.select("host", F.posexplode("segments").alias("depth", "segment"))
-              .groupBy("host", "depth", "segment").agg(F.count("*").alias("n")))
-    levels = counts.groupBy("host", "depth").agg(F.sum("n").alias("total"))
-    fixed = (counts.join(levels, ["host", "depth"]).where(F.col("n") >= fixed_share * F.col("total"))
-             .where(~F.col("segment").rlike("[0-9]"))
-             .groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("fixed")))
-    named = F.transform("segments", lambda s, i: F.when(
-        (s == "") | F.array_contains(F.coalesce("fixed", F.array().cast("array<string>")), F.concat_ws("/", i, s)), s)
-        .otherwise("*"))
-    return cut.join(fixed, "host", "left").withColumn("template", F.array_join(named, "/")).drop("segments", "fixed")
+    segments = F.split("path", "/")
+    steps = F.transform(segments, lambda s, i: F.struct(
+        i.alias("depth"), F.coalesce(F.get(segments, i - 1), F.lit("")).alias("parent"), s.alias("segment")))
+    paths = split.groupBy("host", "path").agg(F.count("*").alias("pages"), F.count("label").alias("labelled"),
+                                              F.count_if(F.col("label") == "block").alias("blocked"))
+    nodes = paths.withColumn("step", F.explode(steps)).select("*", "step.*").where("segment <> ''")
+
+    def pooled(*key: str) -> DataFrame:
+        return nodes.groupBy("host", "depth", *key).agg(*(F.sum(c).alias("_".join([*key, c]))
+                                                         for c in ("pages", "labelled", "blocked")))
+    sections = (nodes.groupBy("host", "depth", "parent", "segment")
+                .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+                .where(~F.col("segment").rlike("[0-9]")))
+    common = (pooled("segment").join(pooled().select("host", "depth", "pages"), ["host", "depth"])
+              .select("host", "depth", "segment", (F.col("segment_pages") >= fixed_share * F.col("pages")).alias("common")))
+    fixed = (sections.join(common, ["host", "depth", "segment"]).join(pooled("parent"), ["host", "depth", "parent"])
+             .where(F.col("common") | _apart("blocked", "labelled", "parent_blocked", "parent_labelled"))
+             .select("host", "depth", "parent", "segment"))
+    kept = (nodes.join(fixed, ["host", "depth", "parent", "segment"]).groupBy("host", "path")
+            .agg(F.collect_list("depth").alias("fixed")))
+    named = F.transform(segments, lambda s, i: F.when(
+        (s == "") | F.coalesce(F.array_contains("fixed", i), F.lit(False)), s).otherwise("*"))
+    return split.join(kept, ["host", "path"], "left").withColumn("template", F.array_join(named, "/")).drop("fixed")
 
 
 def template_purity(templated: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -80,9 +100,7 @@ def template_purity(templated: DataFrame, smoothing: float = SMOOTHING) -> DataF
     same = pooled(["template"], "tb", "tn").join(F.broadcast(everywhere), how="inner", on=F.lit(True)).select(
         "template", ((F.col("tb") + smoothing * F.col("base")) / (F.col("tn") + smoothing)).alias("usual"))
     siblings = nodes.join(pooled(["host", "branch"], "sb", "sn"), ["host", "branch"])
-    rate = (F.col("sb") + 0.5) / (F.col("sn") + 1)
-    apart = F.abs(F.col("b") - F.col("n") * rate) > DISTINCT * F.sqrt(F.col("n") * rate * (1 - rate))
-    judged = siblings.withColumn("apart", apart)
+    judged = siblings.withColumn("apart", _apart("b", "n", "sb", "sn"))
     merged = judged.where("not apart").groupBy("host", "branch").agg(F.sum("b").alias("mb"), F.sum("n").alias("mn"))
     b, n = (F.when(F.col("apart"), F.col(own)).otherwise(F.col(pool)) for own, pool in (("b", "mb"), ("n", "mn")))
     return (judged.join(merged, ["host", "branch"], "left").join(same, "template")

@@ -117,6 +117,16 @@ def test_rules_and_templates_judge_urls(spark):
     assert urls.judge_urls(table.limit(0)).count() == 0
 
 
+def test_sections_of_a_wide_host_stay_apart_if_their_labels_differ(spark):
+    """Thirty even sections, of which every third is blocked by a rule for most of its pages."""
+    names = [first + second for first in "abcdef" for second in "vwxyz"]
+    rules = {f"wide.net/{name}/old": "block" if i % 3 == 0 else "allow" for i, name in enumerate(names)}
+    pages = [(f"http://wide.net/{name}/{'new' if n == 0 else 'old'}{n}",) for name in names for n in range(13)]
+    rows = urls.judge_urls(spark.createDataFrame(pages, "url string").withColumn("page_id", F.lit(1)), rules).collect()
+    verdicts = {r.path.split("/")[1]: r.verdict for r in rows if r.rule is None}
+    assert verdicts == {name: "block" if i % 3 == 0 else "allow" for i, name in enumerate(names)}
+
+
 @pytest.mark.parametrize("n", [0, 3, 900])
 def test_vector_search_is_exact(spark, n):
     rng = np.random.default_rng(n)
