@@ -20,7 +20,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layercake.llm.tables import read_table, stage
+from layercake.llm.tables import free_name, read_table, stage
 
 WINDOW_WORDS = 13
 GAPS = 2
@@ -165,5 +165,6 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     row = F.struct("doc_id", F.xxhash64("text"))
     bad = benchmark_hits(docs.select(row.alias("doc_id"), "text"), items).where("contaminated")
-    bad = bad.select(F.col("doc_id").alias("bad")).distinct()
-    return docs.join(bad, row == F.col("bad"), "left_anti")
+    name = free_name(docs, "contaminated")
+    bad = bad.select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(bad, row == F.col(name), "left_anti")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layercake.llm.tables import read_table, stage
+from layercake.llm.tables import free_name, read_table, stage
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -192,14 +192,15 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     the blocks taken, one per line. ``n_chars``, if present, is counted anew.
     Documents without words are not in the mix.
     """
-    keyed = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "mixed")
-    placed = stage(_placed(keyed.select(F.col("_row").alias("row"), "doc_id", "source", "text")), "placed")
+    key, cuts = free_name(docs, "row"), free_name(docs, "ranges")
+    keyed = stage(docs.withColumn(key, F.monotonically_increasing_id()), "mixed")
+    placed = stage(_placed(keyed.select(F.col(key).alias("row"), "doc_id", "source", "text")), "placed")
     plan = _plan(placed)
     takes = (_taken(placed, _slots(plan, block_words, shard_slots), plan, block_words)
              .groupBy("row", "pass").agg(F.array_sort(F.collect_list(F.struct("from", "upto"))).alias("ranges"),
                                          F.sum(F.col("upto") - F.col("from")).alias("n"))
              .join(placed.select("row", "size"), "row")
-             .select(F.col("row").alias("_row"), F.when(F.col("n") < F.col("size"), F.col("ranges")).alias("_ranges")))
+             .select(F.col("row").alias(key), F.when(F.col("n") < F.col("size"), F.col("ranges")).alias(cuts)))
     names, at = docs.columns, docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +209,7 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
                      for t, r in zip(batch.column(at).to_pylist(), batch.column(len(names)).to_pylist())]
             columns = [pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
-    mixed = keyed.join(takes, "_row").select(*(F.col(f"`{n}`") for n in names), "_ranges").mapInArrow(run, docs.schema)
+    mixed = keyed.join(takes, key).select(*(F.col(f"`{n}`") for n in names), cuts).mapInArrow(run, docs.schema)
     return mixed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in names else mixed
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from layercake.llm import decontamination, mixing, repeats, simhash, suffixes, token_files
 from tests.llm.rows import SCHEMA, corpus, odd_texts, prose
 
@@ -254,3 +255,22 @@ def test_word_encoder_agrees_with_the_tokenizer_on_every_kind_of_word():
     for text in [*words, " ".join(words)]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == [
             *tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID], text
+
+
+def test_pipeline_keeps_clean_documents_and_columns_with_any_name(spark, tmp_path):
+    """Made-up documents: two near copies, one that holds the benchmark item, an empty one."""
+    rng = random.Random(11)
+    item, copied = prose(rng, 30), prose(rng, 80)
+    texts = [prose(rng, 60) for _ in range(12)] + [copied, copied + " ", item, None]
+    docs = corpus(spark, texts, ("a",))
+    for name in ("bad", "contaminated", "_row", "ranges", "_ranges"):
+        docs = docs.withColumn(name, F.lit(1))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    passed = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, step in corpus_pipeline.STAGES[:-1]:
+        passed = step(spark, passed, str(tmp_path))
+        assert passed.columns == docs.columns, name
+    written = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in written} == set(range(13))
