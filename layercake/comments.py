@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 COLUMNS = {
+    "alerts": "alerts raised for the day",
     "avg_order_amount": "sales divided by orders, rounded half up",
     "baseline": "mean of the preceding days",
     "brand": "brand as delivered, blanks included",
@@ -20,12 +21,15 @@ COLUMNS = {
     "dau": "distinct users who ordered that day",
     "dt": "load day, yyyy-MM-dd",
     "end_date": "last day on which the version holds; 9999-12-31 while it is open",
+    "fact_rows": "order rows in the fact",
+    "failed_checks": "quality checks with violations",
     "field_cnt": "number of fields in the line",
     "file_name": "file that the line came from",
     "first_dt": "load day of the order's first delivery",
     "first_order_date": "earliest creation of an order",
     "gender": "0 unknown, 1 male, 2 female",
     "is_current": "1 for the open version of a key, else 0",
+    "kpi_rows": "KPI rows",
     "key": "user or product number that was skipped",
     "last_dt": "load day of the order's latest delivery",
     "last_order_date": "latest creation of an order",
@@ -35,7 +39,10 @@ COLUMNS = {
     "line_no": "number of the line in its file, from 1",
     "measure": "what the alert is about",
     "new_buyer_dt": "load day on which the user counted as a new buyer",
+    "new_orders": "orders delivered for the first time",
+    "new_product_versions": "versions opened in the product dimension",
     "new_user_cnt": "users whose first order ever was created that day",
+    "new_user_versions": "versions opened in the user dimension",
     "order_amount": "amount of the order",
     "order_cnt": "orders of every status",
     "order_id": "order number in the shop; repeats when an order is delivered again",
@@ -51,17 +58,23 @@ COLUMNS = {
     "problem": "what is wrong with the line",
     "product_id": "product number in the shop",
     "product_name": "name of the product",
+    "product_rows": "products with orders",
     "product_sk": "number of the product version",
     "province": "province of the user's address",
+    "raw_rows": "order rows delivered",
     "reason": "first rule that the order breaks",
     "register_time": "when the user signed up, as delivered",
+    "rejected_rows": "order rows kept out of the fact",
     "row_cnt": "number of rows",
     "shipped_dt": "first load day with the order shipped",
+    "skipped_products": "products skipped because their rows differ",
+    "skipped_users": "users skipped because their rows differ",
     "start_date": "first day on which the version holds",
     "table_name": "table that the row is about",
     "update_time": "last change of the order; NULL if the text named no real time",
     "user_id": "user number in the shop",
     "user_name": "name of the user as delivered",
+    "user_rows": "users with orders",
     "user_sk": "number of the user version",
     "value": "value of the measure that day",
     "violations": "rows or keys that fail the check",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.jobs.warehouse_jobs import new_warehouse
-from layercake.operators import analysis
+from layercake.operators import analysis, forecast
 from layercake.plans.model import LayeredModel
 
 
@@ -44,6 +44,12 @@ def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.customer_value_scores(analysis.order_lifecycle(m.lines), m.user_dim)
 
 
+def order_forecast(spark: SparkSession, source_dir: str, last_day: str = "2025-06-08") -> DataFrame:
+    """New orders of every category in the two weeks after ``last_day``."""
+    m = LayeredModel(spark, source_dir)
+    return forecast.category_forecast(m.lines, m.product_dim, last_day)
+
+
 def rolling_active_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct buyers of the last 1, 7 and 30 days, for every load day."""
     m = LayeredModel(spark, source_dir)

@@ -19,7 +19,7 @@ from layercake.operators import dimensions as dims
 from layercake.operators import facts
 from layercake.operators import quality as q
 from layercake.operators import summaries as sums
-from layercake.plans import nightly, restating
+from layercake.plans import nightly, publishing, restating
 from layercake.plans.model import LayeredModel
 from layercake.schemas import KPI_COLUMNS
 from layercake.session import scratch_path
@@ -196,6 +196,18 @@ def history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return nightly.backfill(wh).select(*KPI_COLUMNS)
 
 
+def nightly_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the load of every date read, stored, skipped and warned about."""
+    wh = landed_warehouse(spark, source_dir, "runlog")
+    nightly.backfill(wh)
+    return _ordered(wh.table("ads_run_log"), "ads_run_log")
+
+
+def audited_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every date loaded aside, those without alerts published; what readers see of each."""
+    return publishing.load_audited(landed_warehouse(spark, source_dir, "publish"))
+
+
 def past_date_rerun(spark: SparkSession, source_dir: str, dt: str = "2025-03-01") -> DataFrame:
     """Backfill everything, then rerun a past date; its stored fact partition."""
     wh = landed_warehouse(spark, source_dir, "rerun")

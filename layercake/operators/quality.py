@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layercake.functions.dates import add_days
+from layercake.functions.dates import add_days, day_before
 from layercake.functions.status import rejection_reason
 from layercake.operators.dimensions import DimensionSpec
-from layercake.schemas import RAW_ORDER_COLUMNS
+from layercake.schemas import OPEN_END_DATE, RAW_ORDER_COLUMNS, VALID_STATUSES
 
 MONEY = "decimal(18,2)"
 
@@ -155,60 +155,80 @@ def layer_reconciliation(resolved: DataFrame, fact: DataFrame, user_summary: Dat
     )
 
 
-def layer_gap(fact: DataFrame, user_summary: DataFrame, product_sales: DataFrame,
-              kpi: DataFrame) -> DataFrame:
-    """One row, ``gap`` 1 when the layers of the given rows disagree in count or amount."""
-    def totals(df: DataFrame, cnt: Column, layer: str) -> DataFrame:
-        return df.agg(
-            F.coalesce(cnt, F.lit(0)).cast("bigint").alias("cnt"),
-            F.coalesce(F.sum("order_amount"), F.lit(0)).cast(MONEY).alias("amt"),
-        ).select(F.lit(layer).alias("layer"), "cnt", "amt")
-
-    layers = reduce(DataFrame.unionByName, [
-        totals(fact, F.count(F.lit(1)), "fact"),
-        totals(user_summary, F.sum("order_cnt"), "user"),
-        totals(product_sales, F.sum("order_cnt"), "product"),
-        totals(kpi, F.sum("order_cnt"), "kpi"),
-    ])
-    same = (F.count_distinct("cnt") == 1) & (F.count_distinct("amt") == 1)
-    return layers.agg(F.when(same, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("gap"))
-
-
-def daily_quality_report(spark: SparkSession, raw_day: DataFrame, user_dim: DataFrame,
-                         product_dim: DataFrame, fact_day: DataFrame, gap: DataFrame,
-                         user_spec: DimensionSpec, product_spec: DimensionSpec) -> DataFrame:
-    """(check, violations) for one load day, every check reported, zeros included."""
+def _open_and_overlapping(dim: DataFrame, spec: DimensionSpec, prefix: str, days: DataFrame) -> DataFrame:
+    """Per day of ``days``: keys without exactly one open version, and keys with overlapping versions.
+
+    A day counts what was known by then: versions that had started. Only the days on
+    which a key's state changes are added up, so no version is repeated for the days it holds.
+    """
+    one, no = F.lit(1), F.lit(0)
+    last = F.greatest("end_date", day_before("start_date"))
+    changes = dim.select(spec.key, F.col("start_date").alias("dt"), one.alias("opened")).unionByName(
+        dim.where(F.col("end_date") != OPEN_END_DATE).select(spec.key, add_days(last, 1).alias("dt"), F.lit(-1).alias("opened")))
+    in_time = Window.partitionBy(spec.key).orderBy("dt")
+    states = (changes.groupBy(spec.key, "dt").agg(F.sum("opened").alias("opened"))
+              .withColumn("wrong", (F.sum("opened").over(in_time) != 1).cast("int")))
+    not_one = states.select("dt", (F.col("wrong") - F.lag("wrong", 1, 0).over(in_time)).alias("not_one"), no.alias("overlap"))
+
+    before = Window.partitionBy(spec.key).orderBy("start_date", spec.sk).rowsBetween(Window.unboundedPreceding, -1)
+    first_overlap = (dim.select(spec.key, "start_date", (F.col("start_date") <= F.max("end_date").over(before)).alias("overlaps"))
+                     .where("overlaps").groupBy(spec.key).agg(F.min("start_date").alias("dt")))
+    all_changes = (not_one.unionByName(first_overlap.select("dt", no.alias("not_one"), one.alias("overlap")))
+                   .unionByName(days.select("dt", no.alias("not_one"), no.alias("overlap")))
+                   .groupBy("dt").agg(F.sum("not_one").alias("not_one"), F.sum("overlap").alias("overlap")))
+    upto = Window.orderBy("dt")  # one row per calendar day
+    return all_changes.select("dt", F.sum("not_one").over(upto).alias(f"{prefix}_not_one_current"),
+                              F.sum("overlap").over(upto).alias(f"{prefix}_overlap"))
+
+
+def layer_gaps(layers: dict[str, DataFrame], days: DataFrame) -> DataFrame:
+    """Per day of ``days``, ``layer_gap``: 1 if the layers disagree in orders or amount (nothing counts as 0).
+
+    Layers with an ``order_cnt`` are summed by it; the others have a row per order.
+    """
+    def totals(name: str, df: DataFrame) -> DataFrame:
+        cnt = F.sum("order_cnt") if "order_cnt" in df.columns else F.count(F.lit(1))
+        return df.groupBy("dt").agg(cnt.alias("cnt"), F.sum("order_amount").cast(MONEY).alias("amount")).select(
+            "dt", F.lit(name).alias("layer"), "cnt", "amount")
+    nothing = days.select("dt", F.explode(F.array(*map(F.lit, layers))).alias("layer"),
+                          F.lit(0).alias("cnt"), F.lit(0).cast(MONEY).alias("amount"))
+    per_layer = reduce(DataFrame.unionByName, [nothing, *[totals(n, df) for n, df in layers.items()]]).groupBy("dt", "layer").agg(
+        F.sum("cnt").alias("cnt"), F.sum("amount").alias("amount"))
+    same = (F.min("cnt") == F.max("cnt")) & (F.min("amount") == F.max("amount"))
+    return per_layer.groupBy("dt").agg(F.when(same, 0).otherwise(1).alias("layer_gap"))
+
+
+RAW_CHECKS = ("null_order_id", "bad_amount", "bad_status", "orphan_user", "orphan_product")
+CHECKS = (*RAW_CHECKS, "bad_create_time", "duplicate_order_id", "user_not_one_current", "user_overlap",
+          "product_not_one_current", "product_overlap", "layer_gap")
+
+
+def daily_quality_reports(raw: DataFrame, user_dim: DataFrame, product_dim: DataFrame, layers: dict[str, DataFrame],
+                          days: DataFrame, user_spec: DimensionSpec, product_spec: DimensionSpec) -> DataFrame:
+    """(check, violations, dt) for every load day of ``days`` and every check, zeros included.
+
+    ``raw`` and ``layers`` (the fact as ``fact``, then those derived from it) hold the rows of
+    these days. The dimensions are judged as they were known on each day.
+    """
     amount, status = F.col("order_amount"), F.col("order_status")
-    passes = (
-        F.col("order_id").isNotNull() & amount.isNotNull() & (amount > 0)
-        & status.isNotNull() & status.isin(1, 2, 3, 4, 5)
-    )
-    checked = _has_version(raw_day.withColumn("__pass", passes), user_dim, "user_id", "__has_user")
+    bad_amount, bad_status = amount.isNull() | (amount <= 0), status.isNull() | ~status.isin(*VALID_STATUSES)
+    checked = _has_version(raw.withColumn("__pass", F.col("order_id").isNotNull() & ~bad_amount & ~bad_status),
+                           user_dim, "user_id", "__has_user")
     checked = _has_version(checked, product_dim, "product_id", "__has_product")
-    raw_checks = _labelled_checks(checked, {
-        "null_order_id": F.count_if(F.col("order_id").isNull()),
-        "bad_amount": F.count_if(amount.isNull() | (amount <= 0)),
-        "bad_status": F.count_if(status.isNull() | ~status.isin(1, 2, 3, 4, 5)),
-        "orphan_user": F.count_if(F.col("__pass") & ~F.col("__has_user")),
-        "orphan_product": F.count_if(F.col("__pass") & ~F.col("__has_product")),
-    })
-    time_checks = _labelled_checks(fact_day, {"bad_create_time": F.count_if(F.col("create_time").isNull())})
-    per_id = raw_day.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("__n"))
-    dup_checks = _labelled_checks(per_id, {"duplicate_order_id": F.count_if(F.col("__n") > 1)})
-
-    def dim_checks(dim: DataFrame, spec: DimensionSpec, prefix: str) -> DataFrame:
-        return _labelled_checks(version_faults(dim, spec), {
-            f"{prefix}_not_one_current": F.count_if(F.col("open_versions") != 1),
-            f"{prefix}_overlap": F.count_if(F.col("overlap") == 1),
-        })
-
-    gap_check = gap.select(F.lit("layer_gap").alias("check"), F.col("gap").cast("bigint").alias("violations"))
-    return reduce(DataFrame.unionByName, [
-        raw_checks, time_checks, dup_checks,
-        dim_checks(user_dim, user_spec, "user"), dim_checks(product_dim, product_spec, "product"),
-        gap_check,
-    ])
+    violated = (F.col("order_id").isNull(), bad_amount, bad_status,
+                F.col("__pass") & ~F.col("__has_user"), F.col("__pass") & ~F.col("__has_product"))
+    per_id = raw.where(F.col("order_id").isNotNull()).groupBy("dt", "order_id").agg(F.count(F.lit(1)).alias("__n"))
+    parts = [
+        checked.groupBy("dt").agg(*[F.count_if(v).alias(name) for name, v in zip(RAW_CHECKS, violated)]),
+        layers["fact"].groupBy("dt").agg(F.count_if(F.col("create_time").isNull()).alias("bad_create_time")),
+        per_id.groupBy("dt").agg(F.count_if(F.col("__n") > 1).alias("duplicate_order_id")),
+        _open_and_overlapping(user_dim, user_spec, "user", days),
+        _open_and_overlapping(product_dim, product_spec, "product", days),
+        layer_gaps(layers, days),
+    ]
+    wide = reduce(lambda found, part: found.join(part, "dt", "left"), parts, days.select("dt"))
+    return wide.select("dt", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in CHECKS]).unpivot(
+        ["dt"], list(CHECKS), "check", "violations").select("check", "violations", "dt")
 
 
 def describe_columns(table: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@
 3. both daily summaries, and every user's first and last order in the stored
    state, which tells the new buyers of the KPI row without reading earlier days;
 4. the quality report of the date, the row counts of its layers, skipped
-   dimension keys and alerts.
+   dimension keys, alerts, and its line in the run log.
 
 Only the date's partitions are overwritten, so a rerun gives identical
 tables. ``backfill`` loads a whole range in one plan per layer (not a loop of
@@ -31,19 +31,19 @@ from layercake.operators import analysis, buyers
 from layercake.operators import categories as cats
 from layercake.operators import dimensions as dims
 from layercake.operators import facts
-from layercake.operators import quality as q
 from layercake.operators import summaries as sums
 from layercake.plans import monitoring
-from layercake.schemas import KPI_COLUMNS, OPEN_END_DATE
+from layercake.schemas import KPI_COLUMNS
 from layercake.session import reliable_checkpoint
 from layercake.sources.landing import load_delivered
+from layercake.sources.privacy import without_erased
 from layercake.sources.storage import Warehouse
 
 
 def land_raw(wh: Warehouse, extracts: dict[str, DataFrame]) -> None:
     """Put raw extracts into the raw layer, replacing the days they carry."""
     for name, df in extracts.items():
-        wh.overwrite_partitions(df, name)
+        wh.overwrite_partitions(without_erased(wh, df) if name == "ods_user" else df, name)
 
 
 def latest_loaded_day(wh: Warehouse) -> str | None:
@@ -61,7 +61,7 @@ def refresh_dimension(wh: Warehouse, table: str, raw: str, spec: dims.DimensionS
     """Bring a stored Type 2 dimension up to ``dt`` (first load, or merges in date order)."""
     stored = wh.table(table)
     latest = stored.agg(F.max("start_date")).first()[0]
-    extracts = wh.table(raw)
+    extracts = without_erased(wh, wh.table(raw)) if raw == "ods_user" else wh.table(raw)
     if latest is None:
         built, _ = dims.scd2_history(extracts.where(F.col("dt") <= F.lit(dt)), spec, enrich=enrich)
         wh.replace_table(built, table)
@@ -200,15 +200,6 @@ def kpi_rows(wh: Warehouse, days: list[str]) -> DataFrame:
                           wh.spark.createDataFrame([(d,) for d in days], "dt string"), new)
 
 
-def known_on(dim: DataFrame, dt: str) -> DataFrame:
-    """A Type 2 dimension as it was known on ``dt``: versions started by then, open if still valid."""
-    still_open = F.col("end_date") >= F.lit(dt)
-    return dim.where(F.col("start_date") <= F.lit(dt)).withColumns({
-        "end_date": F.when(still_open, F.lit(OPEN_END_DATE)).otherwise(F.col("end_date")),
-        "is_current": F.when(still_open, F.lit(1)).otherwise(F.lit(0)).cast("tinyint"),
-    })
-
-
 def run_day(wh: Warehouse, dt: str | None = None) -> DataFrame:
     """Load one date into every layer and return its stored KPI row.
 
@@ -240,13 +231,6 @@ def run_day(wh: Warehouse, dt: str | None = None) -> DataFrame:
     if latest is not None and dt < latest and (stale := stale_new_buyers(wh)):
         wh.overwrite_partitions(kpi_rows(wh, stale), "ads_daily_kpi")
 
-    gap = q.layer_gap(fact, wh.table("dws_user_daily_summary", dt),
-                      wh.table("dws_product_daily_sales", dt), wh.table("ads_daily_kpi", dt))
-    report = q.daily_quality_report(
-        wh.spark, wh.table("ods_order", dt), known_on(user_dim, dt), known_on(product_dim, dt),
-        fact, gap, dims.USER_DIMENSION, dims.PRODUCT_DIMENSION,
-    ).withColumn("dt", F.lit(dt))
-    wh.overwrite_partition(report, "ads_quality_report", dt)
     monitoring.record(wh, [dt])
     return wh.table("ads_daily_kpi", dt)
 

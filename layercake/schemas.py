@@ -114,6 +114,7 @@ ORDER_LIFECYCLE = _struct(
     "shipped_dt STRING, completed_dt STRING, cancelled_dt STRING, last_dt STRING, "
     "last_update_time TIMESTAMP_NTZ"
 )
+ERASED_USER = _struct("user_id BIGINT")
 SKIPPED_KEY = _struct("table_name STRING, key BIGINT, dt STRING")
 
 # ---- DWS: daily summaries ----
@@ -141,6 +142,11 @@ DAILY_KPI = _struct(
     "avg_order_amount DECIMAL(10,2), cancel_rate DECIMAL(8,4), dt STRING"
 )
 
+RUN_LOG = _struct(
+    "raw_rows BIGINT, rejected_rows BIGINT, fact_rows BIGINT, user_rows BIGINT, product_rows BIGINT, "
+    "kpi_rows BIGINT, new_user_versions BIGINT, new_product_versions BIGINT, skipped_users BIGINT, "
+    "skipped_products BIGINT, new_orders BIGINT, failed_checks BIGINT, alerts BIGINT, dt STRING"
+)
 LAYER_COUNT = _struct("layer STRING, row_cnt BIGINT, dt STRING")
 NIGHTLY_ALERT = _struct("measure STRING, value DECIMAL(18,2), baseline DECIMAL(18,2), dt STRING")
 

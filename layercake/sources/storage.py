@@ -71,6 +71,9 @@ TABLES: dict[str, TableDef] = {t.name: t for t in [
     TableDef("dwd", "dwd_order_lifecycle", S.ORDER_LIFECYCLE, False, "Latest state and milestones of every order"),
     TableDef("dwd", "dwd_skipped_key", S.SKIPPED_KEY, True,
              "Keys skipped by the dimension builds because their rows in one extract differ", ("dt",)),
+    TableDef("dwd", "dwd_erased_user", S.ERASED_USER, False, "Users whose personal data is erased"),
+    TableDef("ads", "ads_published_day", S.STATE_DAY, False, "Load days that readers see"),
+    TableDef("ads", "ads_run_log", S.RUN_LOG, True, "What each load read, stored, skipped and warned about", ("dt",)),
     TableDef("ads", "ads_layer_count", S.LAYER_COUNT, True, "Rows of every layer per load day", ("dt",)),
     TableDef("ads", "ads_nightly_alert", S.NIGHTLY_ALERT, True, "Unusual volumes and skipped keys", ("dt",)),
 ]}
@@ -209,9 +212,29 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
         written = self._written.setdefault(name, [])
         written.append(folder)
-        while len(written) > 2:
+        self._keep_newest(name, 2)
+
+    def _keep_newest(self, name: str, count: int) -> None:
+        written = self._written.get(name, [])
+        while len(written) > count:
             self._folder(written.pop(0), lambda fs, path: fs.delete(path, True))
 
+    def remove_superseded(self, *names: str) -> None:
+        """Remove replaced contents of unpartitioned tables at once; reads begun on them fail.
+
+        Like ``replace_table``, this removes only what this object wrote.
+        """
+        for name in names or tuple(self._written):
+            self._keep_newest(name, 1)
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders with former contents of an unpartitioned table, which earlier runs may have left."""
+        root, newest = self.location(name), self._newest(name)
+        if not self._exists(root):
+            return []
+        found = [f"{root}/{s.getPath().getName()}" for s in self._folder(root, lambda fs, p: fs.listStatus(p))]
+        return sorted(f for f in found if f.startswith(f"{root}/{VERSION}") and f != newest)
+
     def overwrite_partition(self, df: DataFrame, name: str, dt: str, clustered: bool = False) -> None:
         """Replace partition ``dt`` with the rows of ``df`` (empty clears it).
 

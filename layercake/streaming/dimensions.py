@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from layercake.operators import dimensions as dims
 from layercake.schemas import ODS_USER
+from layercake.sources.privacy import without_erased
 from layercake.sources.storage import Warehouse
 
 
@@ -24,6 +25,8 @@ class DimensionStreamMerge:
         self.wh, self.table, self.spec, self.enrich = wh, table, spec, enrich
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table == "dwd_dim_user":
+            batch = without_erased(self.wh, batch)
         days = sorted(r.dt for r in batch.select("dt").distinct().collect())  # extracts in the batch
         for day in days:
             stored = self.wh.table(self.table)
