@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from layercake.jobs.reference_sql import _USER_HISTORY, FACT_CTES, _kpi, _ratio, _with
+from layercake.jobs.reference_sql import (
+    _USER_HISTORY, DAILY_KPI, FACT_CTES, LAYER_RECONCILIATION, ORPHAN_ORDER_REPORT, PRODUCT_DAILY_SALES,
+    SCD2_HISTORY_PRODUCT, SCD2_HISTORY_USER, USER_DAILY_SUMMARY, _kpi, _ratio, _with,
+)
 
 _RATE = "DECIMAL(8,4)"
 
@@ -123,3 +126,32 @@ SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_paid_dt) - 1) // count(*) OVE
   CAST(1 + 5 * (rank() OVER (ORDER BY order_cnt) - 1) // count(*) OVER () AS INT) AS frequency_score,
   CAST(1 + 5 * (rank() OVER (ORDER BY order_amount) - 1) // count(*) OVER () AS INT) AS amount_score
 FROM u"""
+
+#: What readers see of each date: its KPI row unless there is an alert.
+AUDITED_PUBLISH = f"""
+WITH warned AS (SELECT dt, count(*) AS alerts FROM ({NIGHTLY_ALERTS}) GROUP BY dt),
+days AS (SELECT k.*, coalesce(alerts, 0) AS alerts FROM ({DAILY_KPI}) k LEFT JOIN warned USING (dt))
+SELECT dt, alerts = 0 AS published, alerts,
+  {", ".join(f"CASE WHEN alerts = 0 THEN {c} END AS {c}" for c in (
+      "dau", "new_user_cnt", "order_cnt", "order_amount", "pay_cnt", "pay_amount", "pay_rate", "avg_order_amount", "cancel_rate"))}
+FROM days"""
+
+#: The dimensions are free of version faults and the layers of gaps, so only checks of the orders can fail.
+NIGHTLY_RUN_LOG = f"""
+WITH alerts AS (SELECT dt, count(*) AS alerts, max(value) FILTER (WHERE measure = 'skipped_users') AS skipped_users,
+    max(value) FILTER (WHERE measure = 'skipped_products') AS skipped_products FROM ({NIGHTLY_ALERTS}) GROUP BY dt),
+users AS (SELECT dt, count(*) AS user_rows FROM ({USER_DAILY_SUMMARY}) GROUP BY dt),
+products AS (SELECT dt, count(*) AS product_rows FROM ({PRODUCT_DAILY_SALES}) GROUP BY dt),
+user_versions AS (SELECT start_date AS dt, count(*) AS new_user_versions FROM ({SCD2_HISTORY_USER}) GROUP BY 1),
+product_versions AS (SELECT start_date AS dt, count(*) AS new_product_versions FROM ({SCD2_HISTORY_PRODUCT}) GROUP BY 1),
+orders AS (SELECT first_dt AS dt, count(*) AS new_orders FROM ({ORDER_LIFECYCLE}) GROUP BY 1),
+times AS (SELECT dt, 1 AS bad_times FROM ({_with(FACT_CTES)} SELECT * FROM fact) WHERE create_time IS NULL GROUP BY dt),
+repeats AS (SELECT DISTINCT dt, 1 AS repeated FROM ods_order WHERE order_id IS NOT NULL GROUP BY dt, order_id HAVING count(*) > 1),
+orphans AS (SELECT dt, CAST(orphan_user_rows > 0 AS INT) + CAST(orphan_product_rows > 0 AS INT) AS orphaned FROM ({ORPHAN_ORDER_REPORT})),
+rules AS (SELECT dt, max(CAST(order_id IS NULL AS INT)) + max(CAST(order_amount IS NULL OR order_amount <= 0 AS INT))
+    + max(CAST(order_status IS NULL OR order_status NOT BETWEEN 1 AND 5 AS INT)) AS broken FROM ods_order GROUP BY dt)
+SELECT dt, raw_rows, rejected_rows, fact_rows, {", ".join(f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in (
+    "user_rows", "product_rows", "new_user_versions", "new_product_versions", "skipped_users", "skipped_products", "new_orders", "alerts"))},
+  1 AS kpi_rows, coalesce(bad_times, 0) + coalesce(repeated, 0) + coalesce(orphaned, 0) + coalesce(broken, 0) AS failed_checks
+FROM ({LAYER_RECONCILIATION}) {" ".join(f"LEFT JOIN {t} USING (dt)" for t in (
+    "alerts", "users", "products", "user_versions", "product_versions", "orders", "times", "repeats", "orphans", "rules"))}"""
