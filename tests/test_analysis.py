@@ -23,8 +23,6 @@ CASES = [
     (jobs.customer_value_scores, sql.CUSTOMER_VALUE_SCORES),
     (warehouse_jobs.period_buyers, sql.PERIOD_BUYERS),
     (warehouse_jobs.user_first_order_state, sql.USER_FIRST_ORDER_STATE),
-    (warehouse_jobs.audited_publish, sql.AUDITED_PUBLISH),
-    (warehouse_jobs.nightly_run_log, sql.NIGHTLY_RUN_LOG),
 ]
 
 

@@ -1,4 +1,4 @@
-"""Erased users, published days, the run log and day-wise quality reports. All rows are made up for the tests."""
+"""Erased users, published days, the run log and day-wise quality reports. Rows built here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from layercake.jobs import analysis_sql
 from layercake.jobs import warehouse_jobs as wj
 from layercake.operators import dimensions as dims
 from layercake.operators import quality as q
 from layercake.plans import erasure, nightly, publishing
 from layercake.schemas import DIM_USER, RAW_SCHEMAS, USER_TRACKED
 
+from .support import assert_same_rows, duckdb_rows
+
 DAYS = [f"2025-03-0{d}" for d in range(1, 6)]
 #: Orders per day: the fourth day has more than twice as many as usual.
 VOLUMES = (4, 4, 5, 20, 6)
@@ -102,6 +105,14 @@ def test_days_with_alerts_are_held_until_released(landed):
     assert content(wh, *publishing.READABLE) == everything
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_published_days_and_run_log_match_reference(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    wh = wj.landed_warehouse(spark, source_dir, "testreference")
+    assert_same_rows(publishing.load_audited(wh), *duckdb_rows(source_dir, analysis_sql.AUDITED_PUBLISH))
+    assert_same_rows(wh.table("ads_run_log"), *duckdb_rows(source_dir, analysis_sql.NIGHTLY_RUN_LOG))
+
+
 def test_run_log_and_quality_report(landed):
     wh = landed
     nightly.backfill(wh)
