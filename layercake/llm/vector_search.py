@@ -30,9 +30,12 @@ TOP = 20
 QUERY_EVERY = 20
 PAGE_ENTRIES = 512
 FANOUT = 16
-#: Vectors per tree and queries per block: what one task holds.
-SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 2_048
+#: Vectors per tree and queries per block, which one task holds. Trees grow with the table up to
+#: the larger number: fewer trees mean fewer answers to merge.
+SHARD_VECTORS = (16_384, 65_536)
+BLOCK_QUERIES = 16_384
+#: Queries that walk a tree together.
+WALKERS = 2_048
 
 
 @dataclass
@@ -178,11 +181,28 @@ def _trees(points: DataFrame, shards: int) -> DataFrame:
                 tree = MTree(ids.values.to_numpy(), _matrix(ints.values))
                 yield pa.RecordBatch.from_pydict({"shard": [shard.as_py()], "tree": [pickle.dumps(tree)]},
                                                  schema=pa.schema([("shard", pa.int32()), ("tree", pa.binary())]))
-    return stage(points.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
+    return stage(points.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+                 .repartition(shards, "shard").groupBy("shard")
                  .agg(F.collect_list("vec_id").alias("ids"), F.collect_list("ints").alias("ints"))
                  .select("shard", F.col("ids"), F.col("ints")).mapInArrow(build, "shard int, tree binary"), "trees")
 
 
+def _meetings(groups: DataFrame, trees: DataFrame, blocks: int, shards: int) -> DataFrame:
+    """``tree``, ``firsts`` and ``ints``: every tree beside every block of distinct queries.
+
+    Both sides are dealt to the tasks that search them. A broadcast would gather the
+    blocks at the driver, once for every tree.
+    """
+    def every(count: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    asked = (groups.groupBy(F.pmod(F.xxhash64("first"), F.lit(blocks)).cast("int").alias("block"))
+             .agg(F.collect_list("first").alias("firsts"), F.collect_list("ints").alias("ints"))
+             .withColumn("shard", every(shards)))
+    placed = trees.withColumn("block", every(blocks))
+    return (asked.repartition(blocks * shards, "block", "shard").hint("merge")
+            .join(placed.repartition(blocks * shards, "block", "shard"), ["block", "shard"]).select("tree", "firsts", "ints"))
+
+
 def top_products(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``top`` largest inner products.
 
@@ -195,13 +215,10 @@ def top_products(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> Data
     copies = Window.partitionBy("ints").orderBy("vec_id")
     points = stage(vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= top + 1)
                    .select("vec_id", "ints"), "points")
-    shards = max(1, -(-points.count() // SHARD_VECTORS))
+    size = points.count()
+    shards = max(1, -(-size // min(max(SHARD_VECTORS[0], size // 32), SHARD_VECTORS[1])))
     groups = stage(queries.groupBy("ints").agg(F.min("vec_id").alias("first")), "distinct-queries")
-    blocks = max(1, groups.count() // BLOCK_QUERIES)
-    trees = _trees(points, shards)
-    asked = (groups.groupBy(F.pmod(F.xxhash64("first"), F.lit(blocks)).alias("block"))
-             .agg(F.collect_list("first").alias("firsts"), F.collect_list("ints").alias("ints"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    blocks = max(1, -(-groups.count() // BLOCK_QUERIES))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,15 +227,18 @@ def top_products(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> Data
                 width = tree.vectors.shape[1]
                 wanted = _matrix(ints.values)[:, :width].astype(np.float64)
                 wanted = np.pad(wanted, ((0, 0), (0, width - wanted.shape[1])))
-                query, ids, scores = tree.search(wanted, top + 1)
-                first = firsts.values.to_numpy()[query]
-                yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(ids), pa.array(scores)],
-                                                 names=["first", "vec_id", "score"])
-    found = (asked.join(trees, "shard").repartition("block", "shard").select("tree", "firsts", "ints")
+                for start in range(0, len(wanted), WALKERS):
+                    query, ids, scores = tree.search(wanted[start:start + WALKERS], top + 1)
+                    first = firsts.values.to_numpy()[start + query]
+                    yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(ids), pa.array(scores)],
+                                                     names=["first", "vec_id", "score"])
+    found = (_meetings(groups, _trees(points, shards), blocks, shards)
              .mapInArrow(search, "first long, vec_id long, score long"))
     best = Window.partitionBy("first").orderBy(F.desc("score"), "vec_id")
     merged = stage(found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top + 1), "found")
-    answers = (queries.join(groups, "ints").select(F.col("vec_id").alias("query_id"), "first").join(merged, "first")
+    # Stored vectors and answers take far more memory than their files: neither side is gathered at the driver.
+    answers = (queries.join(groups.hint("merge"), "ints").select(F.col("vec_id").alias("query_id"), "first")
+               .join(merged.hint("merge"), "first")
                .where("query_id <> vec_id"))
     ranked = Window.partitionBy("query_id").orderBy("place")
     return (answers.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= top)

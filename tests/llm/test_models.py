@@ -148,6 +148,27 @@ def test_of_vectors_with_one_id_the_least_counts(spark):
     assert [tuple(r) for r in got.orderBy("rank").collect()] == [(20, 1, 2, 192 * 64), (20, 2, 1, 64 * 64)]
 
 
+def test_vector_search_gathers_no_vectors_at_the_driver(spark, monkeypatch):
+    """Many trees and blocks of queries: the same answers, and no broadcast of either."""
+    for name, value in (("SHARD_VECTORS", (100, 100)), ("BLOCK_QUERIES", 30), ("WALKERS", 7)):
+        monkeypatch.setattr(vector_search, name, value)
+    plans, meetings = [], vector_search._meetings
+
+    def noted(*parts):
+        plans.append(meetings(*parts))
+        return plans[0]
+    monkeypatch.setattr(vector_search, "_meetings", noted)
+    rows = np.random.default_rng(3).integers(-9, 9, (900, 6))
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, ints array<long>")
+    found = vector_search.top_products(table.where("vec_id % 5 = 0"), table)
+    got = sorted(map(tuple, found.collect()))
+    scores = rows @ rows.T
+    assert got == [(q, rank, v, scores[q, v]) for q in range(0, 900, 5) for rank, v in enumerate(
+        sorted((v for v in range(900) if v != q), key=lambda v: (-scores[q, v], v))[:20], 1)]
+    for frame in (plans[0], found):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_tree_passes_over_pages_of_distant_vectors():
     rng = np.random.default_rng(3)
     centres = np.eye(8) * 1_000
