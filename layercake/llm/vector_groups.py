@@ -2,10 +2,11 @@
 
 Candidates come from random-hyperplane sign hashing: in each of several tables a
 vector falls into the bucket that the signs of its products with random directions
-name. Only its bucket's first vector is a candidate for it, so a bucket of any size
-gives one pair per member. Buckets are fine enough to hold few strangers, and the
-number of tables makes up for those: both follow from the table's size, so that a
-pair at the threshold is found with the same probability at every size.
+name. It is compared with its bucket's first vector, so a bucket of any size gives one
+pair per member, and then with those of its bucket that this left in other groups, so
+no link is lost to a stranger that comes first. Buckets are fine enough to hold few
+strangers. Their fineness and the number of tables follow from the table's size, so that
+a pair at the threshold is found with the same probability at every size.
 
 Candidates are verified by exact cosine, and distributed connected components join
 the verified ones. Vectors of one component are then compared in blocks to count
@@ -31,7 +32,7 @@ from layercake.llm.tables import read_table, stage
 
 LEAST_COSINE = 0.93
 #: Probability that the tables bring a pair at the threshold together.
-RECALL = 0.99
+RECALL = 0.999
 #: Bits beyond those that would give every vector a bucket of its own: 1 stranger in 32 buckets.
 SPARE_BITS = 5
 SEED = 11
@@ -43,7 +44,7 @@ PARTS = 64
 def table_shape(vectors: int, least_cosine: float = LEAST_COSINE, recall: float = RECALL) -> tuple[int, int]:
     """Bits per table and number of tables for so many comparable vectors."""
     bits = min(62, max(vectors - 1, 1).bit_length() + SPARE_BITS)
-    together = (1 - math.acos(least_cosine) / math.pi) ** bits * (1 - 2.0 ** -SPARE_BITS)
+    together = (1 - math.acos(least_cosine) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
@@ -93,12 +94,18 @@ def _buckets(units: DataFrame, bits: int, tables: int) -> DataFrame:
             .select("row", F.xxhash64("label", "table", "key").alias("bucket")))
 
 
-def linked_pairs(units: DataFrame, least_cosine: float = LEAST_COSINE, recall: float = RECALL) -> DataFrame:
-    """Edges ``u``, ``v`` that connect the vectors of a label at a cosine of ``least_cosine`` or more."""
+def linked_groups(units: DataFrame, least_cosine: float = LEAST_COSINE, recall: float = RECALL,
+                  block: int = BLOCK_VECTORS) -> DataFrame:
+    """``node`` and ``root`` of the vectors that a cosine of ``least_cosine`` or more links within their label.
+
+    First every vector is compared with the first of each of its buckets. Whoever of a
+    bucket is not in one group by then is compared with the rest of the bucket.
+    """
     crowd = units.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     buckets = stage(_buckets(units, *table_shape(crowd, least_cosine, recall)), "buckets")
     firsts = buckets.groupBy("bucket").agg(F.min("row").alias("first"), F.count("*").alias("size")).where("size > 1")
-    pairs = buckets.join(firsts, "bucket").where("row <> first").select("row", "first").distinct()
+    shared = stage(buckets.join(firsts, "bucket"), "shared-buckets")
+    pairs = shared.where("row <> first").select("row", "first").distinct()
     sides = (pairs.join(units, "row")
              .join(units.select(F.col("row").alias("first"), F.col("label").alias("its_label"), F.col("unit").alias("its_unit")), "first")
              .where("label = its_label").select("row", "first", "unit", "its_unit"))
@@ -109,7 +116,42 @@ def linked_pairs(units: DataFrame, least_cosine: float = LEAST_COSINE, recall: f
             both = min(one.shape[1], two.shape[1])
             near = np.einsum("ij,ij->i", one[:, :both], two[:, :both]) >= least_cosine
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(near)) for c in batch.columns[:2]], names=["u", "v"])
-    return sides.mapInArrow(verify, "u long, v long")
+    groups = components(sides.mapInArrow(verify, "u long, v long"))
+    # In a bucket of two, the second has met the first.
+    bridges = stage(_bridges(shared.where("size > 2").select("bucket", "row"), groups, units, least_cosine, block), "bridges")
+    if bridges.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(bridges))
+
+
+def _bridges(buckets: DataFrame, groups: DataFrame, units: DataFrame, least_cosine: float, block: int) -> DataFrame:
+    """Edges between groups (``node``, ``root``) of which two vectors of a bucket are linked.
+
+    The members of a bucket's largest group are at home there; all others are compared
+    with every member, block by block.
+    """
+    placed = (buckets.join(groups.withColumnRenamed("node", "row"), "row", "left")
+              .withColumn("root", F.coalesce("root", "row")))
+    sizes = (placed.groupBy("bucket", "root").count().groupBy("bucket")
+             .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.sum("count").alias("size"),
+                  F.count("*").alias("groups"), F.max("count").alias("most")).where("groups > 1")
+             .select("bucket", "main", "size", (F.col("size") - F.col("most")).alias("others")))
+    mixed = (placed.join(sizes, "bucket").join(units.select("row", "unit", "label"), "row")
+             .withColumn("core", F.col("root") == F.col("main")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty((0, 2), np.int64)]
+            for i in range(batch.num_rows):
+                tile = batch.column(0).slice(i, 1).flatten()
+                at_home, root = (tile.field(c).to_numpy(zero_copy_only=False) for c in range(2))
+                units = _matrix(tile.field(2))
+                home, guest = np.nonzero(units[at_home] @ units[~at_home].T >= least_cosine)
+                found.append(np.unique(np.column_stack([root[at_home][home], root[~at_home][guest]]), axis=0))
+            edges = np.concatenate(found)
+            edges = edges[edges[:, 0] != edges[:, 1]]
+            yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], names=["u", "v"])
+    return _tiles(mixed, ["bucket", "label"], ["root", "unit"], block).mapInArrow(compare, "u long, v long").distinct()
 
 
 def _angle(unit, centre):
@@ -126,6 +168,27 @@ def _with_facts(members: DataFrame, facts: DataFrame) -> DataFrame:
             .join(spread, ["root", "part"], "left").drop("part"))
 
 
+def _tiles(members: DataFrame, keys: list[str], columns: list[str], block: int) -> DataFrame:
+    """``members``: a block of a group's members at home and one of its members that are not ``core``.
+
+    Every member of the group (``keys``) has a home block and meets every block of the
+    members that are not core. The group has ``size`` members, ``others`` of them not core.
+    """
+    def blocks(rows):
+        return F.ceil(rows / block).cast("int")
+
+    def meet(count):
+        return F.explode(F.sequence(F.lit(0), blocks(F.col(count)) - 1))
+
+    def own(count):
+        return F.pmod(F.xxhash64("row"), blocks(F.col(count))).cast("int")
+    homes = members.select(*keys, own("size").alias("home"), meet("others").alias("guests"), F.lit(True).alias("at_home"), *columns)
+    guests = members.where("not core").select(*keys, meet("size").alias("home"), own("others").alias("guests"),
+                                              F.lit(False).alias("at_home"), *columns)
+    return (homes.unionByName(guests).groupBy(*keys, "home", "guests")
+            .agg(F.collect_list(F.struct("at_home", *columns)).alias("members")).select("members"))
+
+
 def count_links(members: DataFrame, least_cosine: float = LEAST_COSINE, block: int = BLOCK_VECTORS) -> DataFrame:
     """``row`` and ``n_links``: how many others of its component each vector is linked with.
 
@@ -146,19 +209,7 @@ def count_links(members: DataFrame, least_cosine: float = LEAST_COSINE, block: i
               .agg(F.count_if("core").alias("cores"), F.count_if(~F.col("core")).alias("others")))
     sized = _with_facts(placed, counts).withColumn("others", F.coalesce("others", F.lit(1)))
 
-    def blocks(rows):
-        return F.ceil(rows / block).cast("int")
-    own = F.pmod(F.xxhash64("row"), blocks(F.col("size"))).cast("int")
-    other = F.pmod(F.xxhash64("row"), blocks(F.col("others"))).cast("int")
-    # Every member has a home block and meets every block of the members that are not core.
-    homes = sized.where("others > 0").select(
-        "root", own.alias("home"), F.explode(F.sequence(F.lit(0), blocks(F.col("others")) - 1)).alias("guests"),
-        F.lit(True).alias("at_home"), "row", "core", "unit")
-    guests = sized.where("not core").select(
-        "root", F.explode(F.sequence(F.lit(0), blocks(F.col("size")) - 1)).alias("home"), other.alias("guests"),
-        F.lit(False).alias("at_home"), "row", "core", "unit")
-    tiles = (homes.unionByName(guests).groupBy("root", "home", "guests")
-             .agg(F.collect_list(F.struct("at_home", "row", "core", "unit")).alias("members")).select("members"))
+    tiles = _tiles(sized.where("others > 0"), ["root"], ["row", "core", "unit"], block)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,7 +242,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     """
     rows = stage(vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", "embedding", "label"), "vectors")
     units = stage(_usable(rows), "units")
-    roots = components(linked_pairs(units, least_cosine, recall))
+    roots = linked_groups(units, least_cosine, recall, block)
     members = stage(units.join(roots.withColumnRenamed("node", "row"), "row").select("row", "root", "unit"), "grouped")
     links = count_links(members, least_cosine, block)
     grouped = rows.select("row", "vec_id").join(members.select("row", "root"), "row")

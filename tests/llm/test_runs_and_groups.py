@@ -125,6 +125,23 @@ def test_vector_groups_equal_brute_force(spark, block):
     assert sorted(map(tuple, got)) == grouped(rows, 0.93)
 
 
+@pytest.mark.parametrize("block", [16, 1024])
+def test_links_among_many_near_strangers(spark, block):
+    """Pairs at a cosine of 0.96 among hundreds at 0.88, which fill the same buckets."""
+    rng = np.random.default_rng(8)
+
+    def away(near, cosine):
+        way = rng.standard_normal(64)
+        way -= way @ near * near
+        return cosine * near + np.sqrt(1 - cosine ** 2) * way / np.linalg.norm(way)
+    centre = away(np.eye(64)[0], 0.0)
+    ones = [away(centre, 0.94) for _ in range(250)]
+    vectors = ones + [away(v, 0.96) for v in ones]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = vector_groups.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), block=block)
+    assert sorted(map(tuple, got.collect())) == grouped(rows, 0.93)
+
+
 def test_vector_groups_of_repeated_rows_and_empty_tables(spark):
     schema = "vec_id int, embedding array<double>, label string"
     rows = [(5, [1.0, 2.0], "a"), (5, [1.0, 2.0], "a"), (None, [1.0, 2.1], "a"), (None, [9.0, -2.0], "a"), (7, [1.0, 2.0], "b")]
