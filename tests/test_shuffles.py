@@ -37,3 +37,14 @@ def test_category_sales_do_not_sort_orders(spark, lines):
     assert not [step for step in plan(sales).splitlines() if "SortAggregate" in step and "order_amount" in step]
     assert sorted((r.dt, r.category_name, r.order_cnt, r.order_amount, r.buyer_cnt) for r in sales.collect()) == [
         ("2025-01-01", "tea", 3, Decimal("13.15"), 2), ("2025-01-02", "green tea", 2, Decimal("17.10"), 2)]
+
+
+def test_cube_counts_a_buyer_once_per_cell_without_shuffling_all_totals(spark, lines):
+    users = spark.createDataFrame([(1, "A"), (2, None), (3, "B")], "user_sk long, province string")
+    products = spark.createDataFrame([(1, 5), (2, 6)], "product_sk long, category_id int")
+    cube = analysis.sales_cube(lines, users, products)
+    assert "Expand" not in plan(cube)
+    cells = {tuple(r)[:6]: (r.order_cnt, r.order_amount, r.buyer_cnt) for r in cube.collect()}
+    assert cells[None, None, None, 1, 1, 1] == (5, Decimal("30.25"), 2)
+    assert cells[None, None, None, 1, 0, 1] == (2, Decimal("10.00"), 1)
+    assert cells["2025-01", "A", 5, 0, 0, 0] == (2, Decimal("10.15"), 1)
