@@ -39,6 +39,14 @@ def test_category_sales_do_not_sort_orders(spark, lines):
         ("2025-01-01", "tea", 3, Decimal("13.15"), 2), ("2025-01-02", "green tea", 2, Decimal("17.10"), 2)]
 
 
+def test_lifecycles_compare_days_as_dates(lines):
+    lifecycle = analysis.order_lifecycle(lines)
+    assert re.search(r"cast\(dt#\d+ as date\)", plan(lifecycle))
+    first = {r.order_id: r for r in lifecycle.collect()}[1]
+    assert (first.first_dt, first.paid_dt, first.completed_dt, first.last_dt, first.user_sk) == (
+        "2025-01-01", "2025-01-01", "2025-01-02", "2025-01-02", 3)
+
+
 def test_cube_counts_a_buyer_once_per_cell_without_shuffling_all_totals(spark, lines):
     users = spark.createDataFrame([(1, "A"), (2, None), (3, "B")], "user_sk long, province string")
     products = spark.createDataFrame([(1, 5), (2, 6)], "product_sk long, category_id int")
