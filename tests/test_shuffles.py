@@ -30,6 +30,25 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_daily_summaries_are_shuffled_once(lines):
+    for summary, expected in zip(sums.summaries_by_day(lines), (sums.user_daily_summary(lines), sums.product_daily_sales(lines))):
+        assert plan(summary).count("Exchange ") == 1
+        assert sorted(summary.collect()) == sorted(expected.collect())
+
+
+def test_buyers_of_lines_with_ids_need_no_join(lines):
+    found = buyers.product_buyers(lines)
+    assert plan(found).count("Exchange ") == 1 and "Join" not in plan(found)
+    assert sorted(map(tuple, found.collect())) == [
+        (20, 10, 2, "2025-01-01"), (20, 11, 1, "2025-01-01"), (21, 10, 1, "2025-01-02"), (21, 11, 1, "2025-01-02")]
+
+
+def test_kpis_count_summary_rows_without_repeating_them(lines):
+    kpi = sums.daily_kpi(sums.user_order_history(lines))
+    assert "Expand" not in plan(kpi)
+    assert sorted((r.dt, r.dau, r.new_user_cnt) for r in kpi.collect()) == [("2025-01-01", 2, 2), ("2025-01-02", 2, 0)]
+
+
 def test_category_sales_do_not_sort_orders(spark, lines):
     products = spark.createDataFrame([(1, 5, "tea"), (2, 5, "green tea")], "product_sk long, category_id int, category_name string")
     categories = spark.createDataFrame([(5, "tea", 0, "2025-01-01")], "category_id int, category_name string, parent_id int, dt string")
