@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from layercake.functions.status import rejection_reason
 from layercake.functions.times import parse_timestamp
-from layercake.operators import facts
+from layercake.operators import buyers, facts
 from layercake.operators import summaries as sums
 from layercake.plans import nightly
 from layercake.schemas import ODS_ORDER, RAW_ORDER_COLUMNS
@@ -84,17 +84,17 @@ class OrderStreamLoad:
             resolved.unpersist()
 
         fact = wh.table("dwd_fact_order").where(F.col("dt").isin(*days))
-        self._replace_days(sums.user_daily_summary(fact), "dws_user_daily_summary", days, fact_days)
-        self._replace_days(sums.product_daily_sales(fact), "dws_product_daily_sales", days, fact_days)
+        summary, sales = sums.summaries_by_day(fact)
+        self._replace_days(summary, "dws_user_daily_summary", days, fact_days, clustered=True)
+        self._replace_days(sales, "dws_product_daily_sales", days, fact_days, clustered=True)
 
         first = days[0]
-        later = wh.table("dwd_fact_order").where(F.col("dt") >= F.lit(first))
-        users = wh.table("dwd_dim_user").select("user_sk", "user_id")
-        history = sums.user_order_history(later.join(users, "user_sk", "left"),
-                                          prior=nightly.prior_history(wh, first))
+        summarised = set(wh.partitions("dws_user_daily_summary"))
+        shares = nightly.stored_shares(wh, summarised | {d for d in wh.partitions("ods_order") if d < first})
+        later = wh.table("dws_user_daily_summary").where(F.col("dt") >= F.lit(first))
         kpi_days = sorted(set(days) | {d for d in wh.partitions("dwd_fact_order") if d >= first})
         days_df = wh.spark.createDataFrame([(d,) for d in kpi_days], "dt string")
-        wh.overwrite_partitions(sums.daily_kpi(history, days=days_df), "ads_daily_kpi")
+        wh.overwrite_partitions(sums.daily_kpi(later, days_df, buyers.new_buyers(buyers.first_orders(shares))), "ads_daily_kpi")
 
     def _replace_days(self, df: DataFrame, table: str, days: list[str], written: set[str],
                       clustered: bool = False) -> None:
