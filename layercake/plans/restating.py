@@ -31,7 +31,7 @@ def restate_days(wh: Warehouse, days: list[str], user_dim: DataFrame | None = No
     Columns: ``table_name``, ``dt``, ``rows_before``, ``rows_after``.
     """
     chosen = F.col("dt").isin(*days)
-    resolved = reliable_checkpoint(facts.resolve_orders(
+    resolved = facts.number_orders(facts.resolve_orders(
         wh.table("ods_order").where(chosen), user_dim or wh.table("dwd_dim_user"), product_dim or wh.table("dwd_dim_product")))
     before = reliable_checkpoint(wh.table("dwd_fact_order").where(chosen).select("order_id", "dt"))
     changes = replace_changed(wh, facts.fact_rows(resolved), "dwd_fact_order", days)

@@ -69,19 +69,16 @@ class OrderStreamLoad:
         wh = self.wh
         land_batch(batch, self.store, batch_id)
         raw = _landed(wh.spark, self.store).where(F.col("dt").isin(*days))
-        resolved = facts.resolve_orders(raw, wh.table("dwd_dim_user"), wh.table("dwd_dim_product")).persist()
-        try:
-            # one short row per touched day: which days get fact rows, which get rejected rows
-            per_day = resolved.groupBy("dt").agg(
-                F.count_if(F.col("reason").isNull()).alias("kept"),
-                F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-            ).collect()
-            fact_days = {r.dt for r in per_day if r.kept}
-            rejected_days = {r.dt for r in per_day if r.rejected}
-            self._replace_days(facts.fact_rows(resolved), "dwd_fact_order", days, fact_days, clustered=True)
-            self._replace_days(facts.rejected_orders(resolved), "dwd_rejected_order", days, rejected_days)
-        finally:
-            resolved.unpersist()
+        resolved = facts.number_orders(facts.resolve_orders(raw, wh.table("dwd_dim_user"), wh.table("dwd_dim_product")))
+        # one short row per touched day: which days get fact rows, which get rejected rows
+        per_day = resolved.groupBy("dt").agg(
+            F.count_if(F.col("reason").isNull()).alias("kept"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        ).collect()
+        fact_days = {r.dt for r in per_day if r.kept}
+        rejected_days = {r.dt for r in per_day if r.rejected}
+        self._replace_days(facts.fact_rows(resolved), "dwd_fact_order", days, fact_days, clustered=True)
+        self._replace_days(facts.rejected_orders(resolved), "dwd_rejected_order", days, rejected_days)
 
         fact = wh.table("dwd_fact_order").where(F.col("dt").isin(*days))
         summary, sales = sums.summaries_by_day(fact)
