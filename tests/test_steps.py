@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from layercake.jobs import warehouse_jobs as wj
 from layercake.operators import facts
-from layercake.plans import nightly
+from layercake.plans import monitoring, nightly
 from layercake.schemas import RAW_SCHEMAS
 from tests.test_shuffles import plan
 
@@ -38,3 +40,11 @@ def test_orders_are_numbered_and_stored_once_for_fact_and_quarantine(loaded):
     assert sorted((r.order_sk, r.order_id) for r in fact.collect()) == [(1, 1), (2, 7)]
     assert sorted((r.order_id, r.reason) for r in rejected.collect()) == [
         (2, "bad_amount"), (3, "orphan_user"), (4, "orphan_product"), (5, "orphan_user"), (6, "bad_status")]
+
+
+def test_quality_report_looks_up_quarantined_orders_only(loaded):
+    report = monitoring.quality_reports(loaded, [DAY])
+    read = re.findall(r"ods\.ods_order\[(.*?)\]", plan(report))
+    assert read and all("user_id" not in columns for columns in read)
+    found = {r.check: r.violations for r in report.collect() if r.violations}
+    assert found == {"bad_amount": 1, "bad_status": 1, "orphan_user": 2, "orphan_product": 2}
