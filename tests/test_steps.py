@@ -48,3 +48,12 @@ def test_quality_report_looks_up_quarantined_orders_only(loaded):
     assert read and all("user_id" not in columns for columns in read)
     found = {r.check: r.violations for r in report.collect() if r.violations}
     assert found == {"bad_amount": 1, "bad_status": 1, "orphan_user": 2, "orphan_product": 2}
+
+
+def test_few_reading_tasks_land_their_rows_without_a_shuffle(spark):
+    days = spark.range(0, 8, 1, 2).select(F.col("id").cast("int").alias("category_id"), F.lit("c").alias("category_name"),
+                                          F.lit(0).alias("parent_id"), F.lit(DAY).alias("dt"))
+    wh = wj.new_warehouse(spark, "testlanding")
+    nightly.land_raw(wh, {"ods_category": days})
+    files = wh.table("ods_category").groupBy(F.input_file_name()).agg(F.sort_array(F.collect_list("category_id")).alias("ids"))
+    assert sorted(r.ids for r in files.collect()) == [[0, 1, 2, 3], [4, 5, 6, 7]]
