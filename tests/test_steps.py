@@ -11,6 +11,7 @@ from layercake.jobs import warehouse_jobs as wj
 from layercake.operators import facts
 from layercake.plans import monitoring, nightly
 from layercake.schemas import RAW_SCHEMAS
+from layercake.session import reliable_checkpoint
 from tests.test_shuffles import plan
 
 DAY = "2025-03-01"
@@ -57,3 +58,9 @@ def test_few_reading_tasks_land_their_rows_without_a_shuffle(spark):
     nightly.land_raw(wh, {"ods_category": days})
     files = wh.table("ods_category").groupBy(F.input_file_name()).agg(F.sort_array(F.collect_list("category_id")).alias("ids"))
     assert sorted(r.ids for r in files.collect()) == [[0, 1, 2, 3], [4, 5, 6, 7]]
+
+
+def test_steps_are_read_back_by_column(spark):
+    step = reliable_checkpoint(spark.range(3).selectExpr("id", "id * 2 as twice", "cast(null as string) as nothing"))
+    assert "ReadSchema: struct<twice:bigint>" in plan(step.select("twice"))
+    assert sorted(map(tuple, step.collect())) == [(0, 0, None), (1, 2, None), (2, 4, None)]
