@@ -66,6 +66,11 @@ def test_lifecycles_compare_days_as_dates(lines):
         "2025-01-01", "2025-01-01", "2025-01-02", "2025-01-02", 3)
 
 
+def test_lifecycles_sort_orders_only_after_the_shuffle(lines):
+    steps = [s for s in plan(analysis.order_lifecycle(lines)).splitlines() if re.search("SortAggregate|Exchange ", s)]
+    assert ["Exchange" in s for s in steps] == [False, False, True]
+
+
 def test_cube_counts_a_buyer_once_per_cell_without_shuffling_all_totals(spark, lines):
     users = spark.createDataFrame([(1, "A"), (2, None), (3, "B")], "user_sk long, province string")
     products = spark.createDataFrame([(1, 5), (2, 6)], "product_sk long, category_id int")
