@@ -64,3 +64,11 @@ def test_steps_are_read_back_by_column(spark):
     step = reliable_checkpoint(spark.range(3).selectExpr("id", "id * 2 as twice", "cast(null as string) as nothing"))
     assert "ReadSchema: struct<twice:bigint>" in plan(step.select("twice"))
     assert sorted(map(tuple, step.collect())) == [(0, 0, None), (1, 2, None), (2, 4, None)]
+
+
+def test_rerun_shuffles_no_orders_of_other_days(loaded, monkeypatch):
+    written = {}
+    monkeypatch.setattr(loaded, "replace_table", lambda df, name: written.update({name: plan(df)}))
+    nightly.refresh_lifecycles(loaded, {DAY}, loaded.table("dwd_fact_order", DAY).select("order_id"))
+    joins = re.findall(r"(\w+Join) .*(LeftSemi|LeftAnti)", written["dwd_order_lifecycle"])
+    assert [j for j, _ in joins] == ["BroadcastHashJoin"] * 2
