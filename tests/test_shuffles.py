@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from layercake.operators import analysis, buyers
+from layercake.operators import analysis, buyers, facts, keys
 from layercake.operators import summaries as sums
 
 LINES = [  # order_id, user_id, user_sk, product_id, product_sk, amount, status, created, dt
@@ -80,3 +80,31 @@ def test_cube_counts_a_buyer_once_per_cell_without_shuffling_all_totals(spark, l
     assert cells[None, None, None, 1, 1, 1] == (5, Decimal("30.25"), 2)
     assert cells[None, None, None, 1, 0, 1] == (2, Decimal("10.00"), 1)
     assert cells["2025-01", "A", 5, 0, 0, 0] == (2, Decimal("10.15"), 1)
+
+
+def versions(spark, name):
+    ids = {"user": [(1, 10), (2, 11), (3, 10)], "product": [(1, 20), (2, 21)]}[name]
+    return spark.createDataFrame([(sk, key, "2025-01-01", "9999-12-31", 5) for sk, key in ids],
+                                 f"{name}_sk long, {name}_id long, start_date string, end_date string, category_id int")
+
+
+@pytest.fixture()
+def many_versions(monkeypatch):
+    """As if the dimensions were too large to broadcast."""
+    monkeypatch.setattr(keys, "BROADCAST_VERSIONS", 0)
+
+
+def test_orders_are_not_sorted_for_key_lookups(spark, lines, many_versions):
+    found = facts.lookup_key(lines.drop("user_sk"), versions(spark, "user").where("user_sk < 3"), "user_id", "user_sk", how="left", as_of="dt")
+    assert "ShuffledHashJoin" in plan(found) and "Sort" not in plan(found)
+    assert sorted((r.order_id, r.user_sk) for r in found.collect()) == [(1, 1), (1, 1), (2, 1), (3, 2), (4, 2)]
+
+
+def test_customers_are_scored_without_sorting_orders(spark, lines, many_versions, monkeypatch):
+    stored = []
+    monkeypatch.setattr(analysis, "reliable_checkpoint", lambda df: stored.append(df) or df)
+    lifecycle = analysis.order_lifecycle(lines).localCheckpoint()
+    scores = analysis.customer_value_scores(lifecycle, versions(spark, "user"))
+    assert "Sort" not in plan(stored[0])
+    assert sorted((r.user_id, r.last_paid_dt, r.order_cnt, r.order_amount) for r in scores.collect()) == [
+        (10, "2025-01-01", 1, Decimal("10.10")), (11, "2025-01-02", 1, Decimal("7.00"))]
