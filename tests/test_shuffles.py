@@ -108,3 +108,16 @@ def test_customers_are_scored_without_sorting_orders(spark, lines, many_versions
     assert "Sort" not in plan(stored[0])
     assert sorted((r.user_id, r.last_paid_dt, r.order_cnt, r.order_amount) for r in scores.collect()) == [
         (10, "2025-01-01", 1, Decimal("10.10")), (11, "2025-01-02", 1, Decimal("7.00"))]
+
+
+def test_buyers_of_periods_are_not_repeated_before_the_shuffle(spark):
+    daily = spark.createDataFrame([  # weeks begin on 30 December, 27 January and 3 February
+        (20, 10, 2, "2025-01-01"), (20, 10, 1, "2025-01-05"), (20, 10, 1, "2025-01-31"), (20, 10, 1, "2025-02-01"),
+        (20, 11, 1, "2025-02-03"), (20, None, 1, "2025-02-03")], "product_id long, user_id long, order_cnt long, dt string")
+    found = buyers.period_buyers(daily, "2025-01-01")
+    steps = re.findall("Generate|Window |Exchange hashpartitioning.product_id", plan(found))
+    assert steps == ["Generate", "Window ", "Exchange hashpartitioning(product_id"]
+    assert "REPARTITION_BY_NUM" in plan(found) and "REPARTITION_BY_NUM" in plan(buyers.product_buyers(daily.withColumn("order_id", daily.user_id)))
+    assert sorted((r.period_type, str(r.period_start), r.order_cnt, r.buyer_cnt) for r in found.collect()) == [
+        ("all", "2025-01-01", 7, 3), ("month", "2025-01-01", 4, 1), ("month", "2025-02-01", 3, 3),
+        ("week", "2024-12-30", 3, 1), ("week", "2025-01-27", 2, 1), ("week", "2025-02-03", 2, 2)]
