@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layercake.operators.analysis import order_lifecycle
+from layercake.operators.keys import looked_up
 
 
 def category_forecast(lines: DataFrame, product_dim: DataFrame, last_day: str, horizon: int = 14, weeks: int = 12) -> DataFrame:
@@ -27,7 +28,7 @@ def category_forecast(lines: DataFrame, product_dim: DataFrame, last_day: str, h
     """
     spark, last = lines.sparkSession, date.fromisoformat(last_day)
     known = lines.where(F.col("dt") <= last_day)
-    category = product_dim.select("product_sk", "category_id")
+    category = looked_up(product_dim.select("product_sk", "category_id"))
     orders = order_lifecycle(known).select("product_sk", F.to_date("create_time").alias("create_date"),
                                            F.date_diff(F.to_date("first_dt"), F.to_date("create_time")).alias("delay"))
     recent = orders.where(F.date_diff(F.lit(last), F.col("create_date")).between(0, 7 * weeks - 1))

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from layercake.operators import analysis, buyers, facts, keys
+from layercake.operators import analysis, buyers, facts, forecast, keys
 from layercake.operators import summaries as sums
 
 LINES = [  # order_id, user_id, user_sk, product_id, product_sk, amount, status, created, dt
@@ -110,6 +110,12 @@ def test_customers_are_scored_without_sorting_orders(spark, lines, many_versions
         (10, "2025-01-01", 1, Decimal("10.10")), (11, "2025-01-02", 1, Decimal("7.00"))]
 
 
+def test_forecast_looks_categories_up_without_sorting_orders(spark, lines, many_versions):
+    expected = forecast.category_forecast(lines, versions(spark, "product"), "2025-01-02", horizon=7, weeks=1)
+    assert "ShuffledHashJoin [product_sk" in plan(expected) and "SortMergeJoin [product_sk" not in plan(expected)
+    assert {r.category_id for r in expected.collect()} == {5}
+
+
 def test_buyers_of_periods_are_not_repeated_before_the_shuffle(spark):
     daily = spark.createDataFrame([  # weeks begin on 30 December, 27 January and 3 February
         (20, 10, 2, "2025-01-01"), (20, 10, 1, "2025-01-05"), (20, 10, 1, "2025-01-31"), (20, 10, 1, "2025-02-01"),
