@@ -63,11 +63,11 @@ class OrderStreamLoad:
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        days = _days(batch)
+        wh = self.wh
+        land_batch(batch, self.store, batch_id)  # the only read of the source's files
+        days = _days(wh.spark.read.schema(ODS_ORDER).parquet(f"{self.store}/batch_id={batch_id}"))
         if not days:
             return
-        wh = self.wh
-        land_batch(batch, self.store, batch_id)
         raw = _landed(wh.spark, self.store).where(F.col("dt").isin(*days))
         resolved = facts.number_orders(facts.resolve_orders(raw, wh.table("dwd_dim_user"), wh.table("dwd_dim_product")))
         # one short row per touched day: which days get fact rows, which get rejected rows
